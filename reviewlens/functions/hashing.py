@@ -60,3 +60,14 @@ def hash_token_lists(tokens: pa.Array, width: int, seed: int, signed: bool) -> p
         ],
         names=["type", "size", "indices", "values"],
     )
+
+
+def token_buckets(tokens: pa.Array, width: int, seed: int, signed: bool) -> pa.Array:
+    """Bucket of each token string, as the hashed term vectors place it."""
+    if isinstance(tokens, pa.ChunkedArray):
+        tokens = tokens.combine_chunks()
+    valid = np.asarray(pc.is_valid(tokens))
+    filled = pc.fill_null(tokens, "")
+    hashes = murmur3_32(filled, seed).astype(np.int64)
+    buckets = (np.abs(hashes) if signed else hashes) % width
+    return pa.array(buckets.astype(np.int32), pa.int32(), mask=~valid)

@@ -1,23 +1,23 @@
 """L2-penalized logistic regression over arbitrary integer class labels.
 
-Spark's ``LogisticRegression`` wants labels ``0..k-1`` and states its penalty
-per row: it minimizes ``mean(log loss) + regParam/2 * ||w||^2``. Review labels
-are any integers (0/1, or star ratings 1..5), and the classifier is specified
-by the inverse strength ``C`` of ``C * sum(log loss) + 1/2 * ||w||^2`` with an
-unpenalized intercept. The two objectives have the same optimum when
-``regParam = 1 / (C * n)`` over the ``n`` training rows and features are not
-standardized, so this estimator counts the labeled rows, indexes the classes
-in numeric order, fits Spark's solver, and maps predicted indices back to the
-original labels. ``C`` and the seed are recorded on the fitted model.
+The classifier minimizes ``C * sum(log loss) + 1/2 * ||W||^2`` with unpenalized
+intercepts and no feature scaling, for any integer labels (0/1, or star
+ratings 1..5). Classes are indexed in numeric order and mapped back on
+prediction; at least two are required.
+
+Two classes are solved by Newton's method (:mod:`reviewlens.operators.newton`),
+about ten passes over the data. More classes use Spark's multinomial
+``LogisticRegression`` with ``regParam = 1 / (C * n)`` over the ``n`` labeled
+rows and ``standardization=False``, which has the same optimum. Either way the
+fitted model is a coefficient matrix applied in the JVM, with ``C``, the seed,
+the classes and the training row count recorded on it and saved with it.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import (
     HasFeaturesCol, HasLabelCol, HasMaxIter, HasPredictionCol, HasSeed, HasTol,
@@ -29,8 +29,15 @@ from pyspark.ml.util import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.operators.linear import struct_margin
+from reviewlens.operators.newton import MAX_WIDTH as NEWTON_MAX_WIDTH
+from reviewlens.operators.newton import fit_binary_logistic
+from reviewlens.operators.vectors import vector_struct
+
 # Upper bound on distinct labels; more than this means the label column is not a class.
 MAX_CLASSES = 10_000
+# Convergence tolerance of Spark's solver for three or more classes.
+LBFGS_TOL = 1e-7
 
 
 class _ClassifierParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasSeed, HasMaxIter, HasTol):
@@ -75,41 +82,91 @@ class LabelClassifier(Estimator, _ClassifierParams, DefaultParamsReadable, Defau
             index_col,
             (F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(label)) - 1).cast("double"),
         )
-        lr = LogisticRegression(
-            featuresCol=self.getFeaturesCol(), labelCol=index_col,
-            regParam=1.0 / (C * n), elasticNetParam=0.0, standardization=False, fitIntercept=True,
-            maxIter=self.getMaxIter(), tol=self.getTol(),
-            predictionCol="__predicted_index", rawPredictionCol="__raw_prediction",
-            probabilityCol="__probability",
-        )
-        fitted = lr.fit(indexed)
-        model = LabelClassifierModel(fitted, classes, training_rows=n)
+        features = self.getFeaturesCol()
+        width = int(indexed.select(vector_struct(features)["size"].alias("size")).first()["size"])
+        if len(classes) == 2 and width <= NEWTON_MAX_WIDTH:
+            w, b, _ = fit_binary_logistic(indexed, features, index_col, C, width,
+                                          max_iter=min(self.getMaxIter(), 100), tol=self.getTol())
+            coefficients, intercepts = [list(map(float, w))], [b]
+        else:
+            lr = LogisticRegression(
+                featuresCol=features, labelCol=index_col,
+                regParam=1.0 / (C * n), elasticNetParam=0.0, standardization=False, fitIntercept=True,
+                maxIter=self.getMaxIter(), tol=max(self.getTol(), LBFGS_TOL), family="multinomial",
+            ).fit(indexed)
+            coefficients = [list(map(float, row)) for row in lr.coefficientMatrix.toArray()]
+            intercepts = [float(x) for x in lr.interceptVector.toArray()]
+        model = LabelClassifierModel(classes, coefficients, intercepts, training_rows=n)
         self._copyValues(model)
         return model
 
 
 class LabelClassifierModel(Model, _ClassifierParams, MLWritable, MLReadable):
-    """Fitted :class:`LabelClassifier`: appends the most probable class as a double."""
+    """Fitted :class:`LabelClassifier`: appends the most probable class as a double.
 
-    def __init__(self, logistic: LogisticRegressionModel | None = None, classes: list[int] | None = None,
-                 training_rows: int = 0):
+    ``coefficients`` holds one weight row per class, or a single row (for the
+    second class against the first) when there are two classes.
+    """
+
+    def __init__(self, classes: list[int] | None = None, coefficients: list[list[float]] | None = None,
+                 intercepts: list[float] | None = None, training_rows: int = 0):
         super().__init__()
-        self.logistic = logistic
-        self.classes = list(classes or [])
+        self.classes = [int(c) for c in (classes or [])]
+        self.coefficients = [list(map(float, row)) for row in (coefficients or [])]
+        self.intercepts = [float(b) for b in (intercepts or [])]
         self.training_rows = int(training_rows)
 
-    @property
-    def intercepts(self) -> list[float]:
-        return list(self.logistic.interceptVector.toArray())
+    def _margins(self, v):
+        return [struct_margin(v, w, b) for w, b in zip(self.coefficients, self.intercepts)]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        lr = self.logistic.copy()
-        lr.setFeaturesCol(self.getFeaturesCol())
-        scored = lr.transform(dataset)
-        labels = F.array(*[F.lit(float(c)) for c in self.classes])
-        index = F.col(lr.getPredictionCol()).cast("int") + 1
-        return (scored.withColumn(self.getPredictionCol(), F.element_at(labels, index))
-                .drop(lr.getPredictionCol(), lr.getRawPredictionCol(), lr.getProbabilityCol()))
+        tmp = "__features_struct"
+        out = dataset.withColumn(tmp, vector_struct(self.getFeaturesCol()))
+        margins = self._margins(F.col(tmp))
+        labels = [F.lit(float(c)) for c in self.classes]
+        if len(margins) == 1:
+            prediction = F.when(margins[0] > 0, labels[1]).otherwise(labels[0])
+        else:
+            # Highest margin wins; ties go to the first class.
+            best = F.greatest(*margins)
+            prediction = None
+            for m, c in zip(margins, labels):
+                prediction = F.when(m == best, c) if prediction is None else prediction.when(m == best, c)
+        return out.withColumn(self.getPredictionCol(), prediction).drop(tmp)
+
+    def coefficient_rows(self) -> list[tuple[int, int, float]]:
+        """``(class_position, idx, weight)`` rows, ``idx = -1`` for the intercept.
+
+        A two-class model has one coefficient row, at class position 1.
+        """
+        first = 1 if len(self.coefficients) == 1 else 0
+        rows = []
+        for k, (coefs, b) in enumerate(zip(self.coefficients, self.intercepts)):
+            rows.append((k + first, -1, b))
+            rows.extend((k + first, i, w) for i, w in enumerate(coefs))
+        return rows
+
+    def training_objective(self, dataset: DataFrame) -> tuple[float, int]:
+        """``C * sum(log loss) + 1/2 * ||W||^2`` over the labeled rows of ``dataset``, and their count.
+
+        The loss sum is one distributed aggregation over margins computed in the JVM.
+        """
+        label = self.getLabelCol()
+        tmp = "__features_struct"
+        labeled = dataset.filter(F.col(label).isNotNull()).withColumn(tmp, vector_struct(self.getFeaturesCol()))
+        margins = self._margins(F.col(tmp))
+        position = F.array_position(F.array(*[F.lit(c) for c in self.classes]), F.col(label))
+        if len(margins) == 1:
+            z = F.when(position == 2, -margins[0]).otherwise(margins[0])
+            loss = F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
+        else:
+            raw = F.array(*margins)
+            top = F.array_max(raw)
+            lse = top + F.log(F.aggregate(raw, F.lit(0.0), lambda acc, x: acc + F.exp(x - top)))
+            loss = lse - F.element_at(raw, position.cast("int"))
+        total = labeled.agg(F.sum(loss).alias("loss"), F.count(F.lit(1)).alias("n")).first()
+        penalty = 0.5 * sum(w * w for row in self.coefficients for w in row)
+        return self.getC() * float(total["loss"] or 0.0) + penalty, int(total["n"])
 
     def write(self) -> MLWriter:
         return _ModelWriter(self)
@@ -125,9 +182,10 @@ class _ModelWriter(MLWriter):
         self.instance = instance
 
     def saveImpl(self, path: str) -> None:
-        extra = {"classes": self.instance.classes, "trainingRows": self.instance.training_rows}
-        DefaultParamsWriter.saveMetadata(self.instance, path, self.sparkSession, extraMetadata=extra)
-        self.instance.logistic.save(f"{path}/logistic")
+        m = self.instance
+        extra = {"classes": m.classes, "coefficients": m.coefficients, "intercepts": m.intercepts,
+                 "trainingRows": m.training_rows}
+        DefaultParamsWriter.saveMetadata(m, path, self.sparkSession, extraMetadata=extra)
 
 
 class _ModelReader(MLReader):
@@ -137,8 +195,8 @@ class _ModelReader(MLReader):
 
     def load(self, path: str) -> LabelClassifierModel:
         metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
-        logistic = LogisticRegressionModel.load(f"{path}/logistic")
-        model = self.cls(logistic, json.loads(json.dumps(metadata["classes"])), metadata["trainingRows"])
+        model = self.cls(metadata["classes"], metadata["coefficients"], metadata["intercepts"],
+                         metadata["trainingRows"])
         DefaultParamsReader.getAndSetParams(model, metadata)
         model._resetUid(metadata["uid"])
         return model

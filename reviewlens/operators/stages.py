@@ -17,7 +17,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions.hashing import hash_token_lists
+from reviewlens.functions.hashing import hash_token_lists, token_buckets
 from reviewlens.functions.text import concat_fill_nulls, concat_skip_nulls, joined_name
 
 
@@ -63,6 +63,15 @@ def _hashing_udf(width: int, seed: int, signed: bool):
     return hashed
 
 
+def token_bucket_udf(width: int, seed: int, signed: bool):
+    """Column function: the bucket a single token string falls in, for inspecting a hashing."""
+    @F.arrow_udf("int")
+    def bucket(tokens: pa.Array) -> pa.Array:
+        return token_buckets(tokens, width, seed, signed)
+
+    return bucket
+
+
 class SignedHashingTF(Transformer, HasInputCol, HasOutputCol, HasNumFeatures,
                       DefaultParamsReadable, DefaultParamsWritable):
     """Hashed term counts with a chosen seed and, optionally, alternating signs.

@@ -7,12 +7,15 @@ Each plan applies a prefix of a chain's stages to a review table and returns
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler, VectorSizeHint
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.functions.stopwords import EXTENDED_ENGLISH
 from reviewlens.functions.vote import impute_vote
 from reviewlens.operators import chains
+from reviewlens.operators.stages import ConcatColumns
 from reviewlens.operators.vectors import with_vector_arrays
 from reviewlens.plans import tables
 from reviewlens.plans.staging import stage_reviews
@@ -98,3 +101,34 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     staged = stage_reviews(_labeled(spark, root))
     out = assemble_vote_features(staged).select("id", "features")
     return with_vector_arrays(out, "features")
+
+
+def custom_transform_stage(spark: SparkSession, root: str) -> DataFrame:
+    """A chain holding the user-defined concatenation step, saved and loaded in a separate session."""
+    labeled = tables.read_table(spark, root, tables.LABELED)
+    fitted = Pipeline(stages=[ConcatColumns(inputCols=["reviewText", "summary"])]).fit(labeled)
+    path = scratch_path(spark, "concat-chain")
+    fitted.write().overwrite().save(path)
+    loaded = PipelineModel.read().session(spark.newSession()).load(path)
+    return loaded.transform(labeled).select("id", "reviewText_summary")
+
+
+# ---- the same results stated in SQL (DuckDB dialect), used as tests of the plans above -------
+
+_SKIP_NULLS_TEXT = """CASE WHEN reviewText IS NULL THEN coalesce(summary, '')
+     WHEN summary IS NULL THEN reviewText
+     ELSE reviewText || ' ' || summary END"""
+_FILLED_TEXT = "coalesce(reviewText, '') || ' ' || coalesce(summary, '')"
+
+RATED_WITH_TEXT_SQL = f"SELECT *, {_SKIP_NULLS_TEXT} AS text FROM rated_reviews"
+
+ASCII_TOKENS_SQL = f"""SELECT id, regexp_extract_all(lower({_SKIP_NULLS_TEXT}), '[a-z0-9_]+') AS tokens
+FROM labeled_reviews"""
+
+UNICODE_TOKENS_SQL = f"""SELECT id, regexp_extract_all(lower({_FILLED_TEXT}), '[\\p{{L}}\\p{{N}}_]{{2,}}') AS tokens
+FROM labeled_reviews"""
+
+_EXTENDED_STOP_LIST = ", ".join(f"'{w}'" for w in EXTENDED_ENGLISH)
+
+UNICODE_TOKENS_FILTERED_SQL = f"""SELECT id, list_filter(tokens, lambda t: NOT list_contains([{_EXTENDED_STOP_LIST}], t)) AS tokens
+FROM ({UNICODE_TOKENS_SQL})"""

@@ -113,3 +113,47 @@ def count_rows(spark: SparkSession, root: str) -> DataFrame:
     """Number of staged rows a label scoring run scores."""
     staged = stage_reviews(tables.read_table(spark, root, tables.UNLABELED))
     return staged.agg(F.count(F.lit(1)).alias("n"))
+
+
+# ---- the same results stated in SQL (DuckDB dialect), used as tests of the plans above -------
+
+# Lenient conversion of a vote string expression to FLOAT, as lenient_float_cast defines it.
+_LENIENT_FLOAT = """CASE
+    WHEN regexp_matches({v}, '^\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$')
+        THEN TRY_CAST(regexp_replace({v}, '^\\s+|\\s+$', '', 'g') AS FLOAT)
+    WHEN regexp_replace({v}, '^\\s+|\\s+$', '', 'g') = 'NaN' THEN CAST('NaN' AS FLOAT)
+    WHEN regexp_replace({v}, '^\\s+|\\s+$', '', 'g') = 'Infinity' THEN CAST('Infinity' AS FLOAT)
+    WHEN regexp_replace({v}, '^\\s+|\\s+$', '', 'g') = '-Infinity' THEN CAST('-Infinity' AS FLOAT)
+END"""
+
+CLEANED_VOTE_EXPR = _LENIENT_FLOAT.format(v="replace(vote, ',', '')")
+
+STRIPPED_VOTES_SQL = "SELECT id, replace(vote, ',', '') AS vote FROM labeled_reviews"
+
+CAST_VOTES_SQL = f"SELECT id, {_LENIENT_FLOAT.format(v='vote')} AS vote FROM labeled_reviews"
+
+CLEANED_VOTES_SQL = f"SELECT id, {CLEANED_VOTE_EXPR} AS vote FROM labeled_reviews"
+
+STAGED_REVIEWS_SQL = f"""SELECT id, label, {CLEANED_VOTE_EXPR} AS vote, reviewText, summary
+FROM labeled_reviews"""
+
+STAGED_UNLABELED_SQL = f"""SELECT id, CAST(NULL AS INTEGER) AS label, {CLEANED_VOTE_EXPR} AS vote,
+       reviewText, summary
+FROM unlabeled_reviews"""
+
+STAGED_UNLABELED_COUNT_SQL = "SELECT count(*) AS n FROM unlabeled_reviews"
+
+IMPUTED_VOTES_SQL = f"""SELECT id, CASE WHEN v IS NULL OR isnan(v) THEN CAST(0 AS FLOAT) ELSE v END AS vote
+FROM (SELECT id, {CLEANED_VOTE_EXPR} AS v FROM labeled_reviews)"""
+
+FILLED_TEXT_SQL = """SELECT id, coalesce(reviewText, '') AS reviewText, coalesce(summary, '') AS summary
+FROM labeled_reviews"""
+
+JOINED_TEXT_FILLED_SQL = """SELECT id, coalesce(reviewText, '') || ' ' || coalesce(summary, '') AS reviewText_summary
+FROM labeled_reviews"""
+
+JOINED_TEXT_SKIPPING_NULLS_SQL = """SELECT id, CASE
+    WHEN reviewText IS NULL THEN coalesce(summary, '')
+    WHEN summary IS NULL THEN reviewText
+    ELSE reviewText || ' ' || summary END AS text
+FROM labeled_reviews"""

@@ -31,13 +31,19 @@ def read_staged(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, columns: Sequence[str]) -> None:
-    """Headerless, unquoted CSV of ``columns``, replacing earlier output.
+    """Headerless CSV of ``columns``, replacing earlier output; a null is an empty field.
 
-    A null is written as an empty field, so a null single-column value is an
-    empty line.
+    A single column is written line by line as text: the CSV writer drops rows
+    whose fields are all empty, and a null single-column value must still be
+    written, as an empty line. That path is meant for numeric columns, which
+    never need quoting.
     """
+    if len(columns) == 1:
+        value = F.coalesce(F.col(columns[0]).cast("string"), F.lit(""))
+        df.select(value.alias("value")).write.mode("overwrite").text(path)
+        return
     (df.select(*columns).write.mode("overwrite")
-     .option("header", False).option("quoteAll", False)
+     .option("header", False)
      .csv(path))
 
 
