@@ -13,9 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional sign, digits with an optional fraction, optional exponent,
-# surrounded by optional white space.
-DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# Optional sign, digits with an optional fraction, optional exponent (after trimming white space).
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Literal spellings of the special float values, after trimming white space.
 SPECIAL_VALUES = {"NaN": float("nan"), "Infinity": float("inf"), "-Infinity": float("-inf")}
@@ -35,10 +34,7 @@ def lenient_float_cast(col: Column | str) -> Column:
     for text, value in SPECIAL_VALUES.items():
         cond, val = trimmed == F.lit(text), F.lit(value).cast("float")
         special = F.when(cond, val) if special is None else special.when(cond, val)
-    return (
-        F.when(c.rlike(DECIMAL_PATTERN), trimmed.try_cast("float"))
-        .otherwise(special)
-    )
+    return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("float")).otherwise(special)
 
 
 def clean_vote(col: Column | str = "vote") -> Column:

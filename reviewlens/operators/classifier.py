@@ -37,7 +37,7 @@ from reviewlens.operators.vectors import vector_struct
 # Upper bound on distinct labels; more than this means the label column is not a class.
 MAX_CLASSES = 10_000
 # Convergence tolerance of Spark's solver for three or more classes.
-LBFGS_TOL = 1e-7
+LBFGS_TOL = 1e-6
 
 
 class _ClassifierParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasSeed, HasMaxIter, HasTol):
@@ -83,7 +83,9 @@ class LabelClassifier(Estimator, _ClassifierParams, DefaultParamsReadable, Defau
             (F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(label)) - 1).cast("double"),
         )
         features = self.getFeaturesCol()
-        width = int(indexed.select(vector_struct(features)["size"].alias("size")).first()["size"])
+        v = vector_struct(features)
+        # A dense vector's storage has no size field; its values array has the full width.
+        width = int(indexed.select(F.coalesce(v["size"], F.size(v["values"])).alias("size")).first()["size"])
         if len(classes) == 2 and width <= NEWTON_MAX_WIDTH:
             w, b, _ = fit_binary_logistic(indexed, features, index_col, C, width,
                                           max_iter=min(self.getMaxIter(), 100), tol=self.getTol())

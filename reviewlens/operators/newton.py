@@ -11,11 +11,15 @@ Each pass computes, per partition, the loss, the gradient and the Hessian
 Arrow ``mapInPandas`` task; the per-partition sums (one ``(d+1)^2`` matrix
 each, bounded by the feature width, not by the data) are combined with a tree
 reduction, and the driver solves one ``(d+1)``-dimensional linear system. The
-training rows are persisted once for all passes.
+training rows are persisted once for all passes, and the passes read them as
+about one partition per core, so the reduction moves one matrix per core per
+pass whatever the size of the data.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
@@ -59,10 +63,16 @@ def _partition_terms(batches, w: np.ndarray, width: int):
     yield pd.DataFrame({"terms": [payload.tobytes()]})
 
 
-def _sum_terms(data: DataFrame, w: np.ndarray, width: int) -> tuple[float, np.ndarray, np.ndarray]:
+def _reduce_depth(partitions: int) -> int:
+    """Tree depth that leaves at most about a dozen partial sums for the driver."""
+    return max(2, math.ceil(math.log(max(partitions, 2)) / math.log(12)))
+
+
+def _sum_terms(data: DataFrame, w: np.ndarray, width: int, partitions: int) -> tuple[float, np.ndarray, np.ndarray]:
     dim = width + 1
     partials = data.mapInPandas(lambda it: _partition_terms(it, w, width), "terms binary")
-    total = partials.rdd.map(lambda r: np.frombuffer(r[0], dtype=np.float64)).treeReduce(np.add, depth=2)
+    total = partials.rdd.map(lambda r: np.frombuffer(r[0], dtype=np.float64)).treeReduce(
+        np.add, depth=_reduce_depth(partitions))
     return float(total[0]), total[1:1 + dim], total[1 + dim:].reshape(dim, dim)
 
 
@@ -78,13 +88,17 @@ def fit_binary_logistic(features: DataFrame, features_col: str, target_col: str,
         features.select(F.col(target_col).cast("double").alias("y"), F.col(features_col).alias("f")),
         "f", indices="idx", values="val",
     ).persist(StorageLevel.MEMORY_AND_DISK)
+    # Passes read the persisted rows as about one partition per core: each partition sends one
+    # (width+1)^2 partial, so the reduction traffic is bounded by the cluster's size, not the data's.
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    passes = data.coalesce(cores)
     try:
         w = np.zeros(width + 1)
         penalty = np.ones(width + 1)
         penalty[width] = 0.0
         iterations = 0
         for iterations in range(1, max_iter + 1):
-            _, grad, hess = _sum_terms(data, w, width)
+            _, grad, hess = _sum_terms(passes, w, width, cores)
             grad = C * grad + penalty * w
             hess = C * hess + np.diag(penalty)
             step = np.linalg.solve(hess, grad)
