@@ -80,7 +80,7 @@ def label_text_chain(width: int = LABEL_WIDTH, text_cols: tuple[str, ...] = TEXT
 
 
 def label_chain(C: float = 10.0, seed: int = 43, width: int = LABEL_WIDTH, label_col: str = "label",
-                tol: float = 1e-10, max_iter: int = 10000) -> Pipeline:
+                tol: float = 1e-6, max_iter: int = 10000) -> Pipeline:
     """Label-path text steps followed by the classifier, fitted as one model."""
     return Pipeline(stages=[
         label_text_chain(width),

@@ -52,15 +52,15 @@ class LabelClassifier(Estimator, _ClassifierParams, DefaultParamsReadable, Defau
 
     @keyword_only
     def __init__(self, *, featuresCol="features", labelCol="label", predictionCol="prediction",
-                 C=10.0, seed=43, maxIter=10000, tol=1e-10):
+                 C=10.0, seed=43, maxIter=10000, tol=1e-6):
         super().__init__()
         self._setDefault(featuresCol="features", labelCol="label", predictionCol="prediction",
-                         C=10.0, seed=43, maxIter=10000, tol=1e-10)
+                         C=10.0, seed=43, maxIter=10000, tol=1e-6)
         self.setParams(**self._input_kwargs)
 
     @keyword_only
     def setParams(self, *, featuresCol="features", labelCol="label", predictionCol="prediction",
-                  C=10.0, seed=43, maxIter=10000, tol=1e-10):
+                  C=10.0, seed=43, maxIter=10000, tol=1e-6):
         return self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "LabelClassifierModel":

@@ -9,8 +9,8 @@ passes over the data, where a first-order solver needs hundreds of passes
 Each pass computes, per partition, the loss, the gradient and the Hessian
 ``X^T diag(p(1-p)) X`` with dense BLAS products over chunks of rows, in an
 Arrow ``mapInPandas`` task; the per-partition sums (one ``(d+1)^2`` matrix
-each, bounded by the feature width, not by the data) are combined with a tree
-reduction, and the driver solves one ``(d+1)``-dimensional linear system. The
+each, bounded by the feature width, not by the data) are added in a tree of
+Arrow tasks, so at most three reach the driver, and the driver solves one ``(d+1)``-dimensional linear system. The
 training rows are persisted once for all passes, and the passes read them as
 about one partition per core, so the reduction moves one matrix per core per
 pass whatever the size of the data.
@@ -63,24 +63,40 @@ def _partition_terms(batches, w: np.ndarray, width: int):
     yield pd.DataFrame({"terms": [payload.tobytes()]})
 
 
-def _reduce_depth(partitions: int) -> int:
-    """Tree depth that leaves at most about a dozen partial sums for the driver."""
-    return max(2, math.ceil(math.log(max(partitions, 2)) / math.log(12)))
+def _sum_payloads(batches):
+    """Sum the float64 arrays carried as bytes in the rows of one partition."""
+    total = None
+    for pdf in batches:
+        for payload in pdf["terms"]:
+            part = np.frombuffer(payload, dtype=np.float64)
+            total = part.copy() if total is None else total + part
+    if total is not None:
+        yield pd.DataFrame({"terms": [total.tobytes()]})
+
+
+def _tree_sum(partials: DataFrame, partitions: int) -> np.ndarray:
+    """Add the per-partition arrays in a tree of Arrow tasks; at most three reach the driver."""
+    groups = partitions
+    while groups > 3:
+        groups = max(2, math.ceil(math.sqrt(groups)))
+        partials = partials.repartition(groups).mapInPandas(_sum_payloads, "terms binary")
+    return sum(np.frombuffer(payload, dtype=np.float64) for payload in partials.toPandas()["terms"])
 
 
 def _sum_terms(data: DataFrame, w: np.ndarray, width: int, partitions: int) -> tuple[float, np.ndarray, np.ndarray]:
     dim = width + 1
     partials = data.mapInPandas(lambda it: _partition_terms(it, w, width), "terms binary")
-    total = partials.rdd.map(lambda r: np.frombuffer(r[0], dtype=np.float64)).treeReduce(
-        np.add, depth=_reduce_depth(partitions))
+    total = _tree_sum(partials, partitions)
     return float(total[0]), total[1:1 + dim], total[1 + dim:].reshape(dim, dim)
 
 
 def fit_binary_logistic(features: DataFrame, features_col: str, target_col: str, C: float, width: int,
-                        max_iter: int = 100, tol: float = 1e-10) -> tuple[np.ndarray, float, int]:
+                        max_iter: int = 100, tol: float = 1e-6) -> tuple[np.ndarray, float, int]:
     """Weights, intercept and Newton iterations for targets 0/1 in ``target_col``.
 
-    Stops when the largest step is below ``tol`` relative to the weights.
+    Stops after a step whose largest change is below ``tol`` (relative to the
+    weights): convergence is quadratic, so the error left after such a step is
+    of the order of ``tol`` squared.
     """
     if width > MAX_WIDTH:
         raise ValueError(f"feature width {width} exceeds {MAX_WIDTH} for the Newton solver")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators.chains import LABEL_WIDTH, RATING_WIDTH
 from reviewlens.operators.stages import token_bucket_udf
-from reviewlens.plans import tables
+from reviewlens.plans import features, tables
 from reviewlens.plans.features import label_features, rating_features
 from reviewlens.plans.staging import stage_reviews
 
@@ -94,3 +94,33 @@ def top_tokens(spark: SparkSession, root: str, k: int = TOP_TOKENS) -> DataFrame
     top = token_counts(tokens).orderBy(F.desc("occurrences"), F.asc("token")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("occurrences"), F.asc("token")))
     return top.withColumn("rank", rank.cast("int"))
+
+
+# ---- the same results stated in SQL (DuckDB dialect), used as tests of the plans above -------
+
+TOP_TOKENS_SQL = f"""WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS rid, tokens FROM ({features.UNICODE_TOKENS_FILTERED_SQL})),
+occ AS (SELECT rid, unnest(tokens) AS tok FROM docs),
+counts AS (SELECT tok AS token, count(*) AS occurrences, count(DISTINCT rid) AS reviews FROM occ GROUP BY tok)
+SELECT token, occurrences, reviews,
+    CAST(row_number() OVER (ORDER BY occurrences DESC, token ASC) AS INTEGER) AS rank
+FROM counts
+QUALIFY rank <= {TOP_TOKENS}"""
+
+
+def _collisions_sql(path: str, tokens_sql: str, seed: int, width: int, signed: bool) -> str:
+    bucket = f"abs(h) % {width}" if signed else f"((h % {width}) + {width}) % {width}"
+    return f"""(WITH occ AS (SELECT 0 AS rid, unnest(tokens) AS tok FROM ({tokens_sql})),
+{features.token_hash_ctes("occ", seed)},
+per_token AS (SELECT tok, count(*) AS occurrences FROM occ GROUP BY tok)
+SELECT '{path}' AS path, CAST({bucket} AS INTEGER) AS bucket, count(*) AS distinct_tokens,
+    sum(occurrences) AS occurrences
+FROM per_token JOIN hashes USING (tok)
+GROUP BY ALL)"""
+
+
+HASH_BUCKET_COLLISIONS_SQL = (
+    _collisions_sql("rating", features.ASCII_TOKENS_FILTERED_SQL, 42, RATING_WIDTH, signed=False)
+    + "\nUNION ALL\n"
+    + _collisions_sql("label", features.UNICODE_TOKENS_FILTERED_SQL, 0, LABEL_WIDTH, signed=True)
+)

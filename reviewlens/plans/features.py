@@ -12,7 +12,7 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler, VectorSizeHint
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.functions.stopwords import EXTENDED_ENGLISH
+from reviewlens.functions.stopwords import EXTENDED_ENGLISH, SPARK_ENGLISH
 from reviewlens.functions.vote import impute_vote
 from reviewlens.operators import chains
 from reviewlens.operators.stages import ConcatColumns
@@ -132,3 +132,75 @@ _EXTENDED_STOP_LIST = ", ".join(f"'{w}'" for w in EXTENDED_ENGLISH)
 
 UNICODE_TOKENS_FILTERED_SQL = f"""SELECT id, list_filter(tokens, lambda t: NOT list_contains([{_EXTENDED_STOP_LIST}], t)) AS tokens
 FROM ({UNICODE_TOKENS_SQL})"""
+
+_SPARK_STOP_LIST = ", ".join("'" + w.replace("'", "''") + "'" for w in SPARK_ENGLISH)
+
+ASCII_TOKENS_FILTERED_SQL = f"""SELECT id, list_filter(tokens, lambda t: NOT list_contains([{_SPARK_STOP_LIST}], t)) AS tokens
+FROM ({ASCII_TOKENS_SQL})"""
+
+# MurmurHash3 x86-32 in DuckDB: 32-bit words held in UBIGINT, masked after every multiplication.
+_M32 = "CAST(4294967295 AS UBIGINT)"
+
+
+def _u(value: int) -> str:
+    return f"CAST({value} AS UBIGINT)"
+
+
+def _mask(e: str) -> str:
+    return f"(({e}) & {_M32})"
+
+
+def _rotl(e: str, r: int) -> str:
+    return _mask(f"(({e}) << {r}) | (({e}) >> {32 - r})")
+
+
+def _mix_k(k: str) -> str:
+    return _mask(f"{_rotl(_mask(f'({k}) * {_u(0xCC9E2D51)}'), 15)} * {_u(0x1B873593)}")
+
+
+def token_hash_ctes(tokens_cte: str, seed: int) -> str:
+    """CTEs (DuckDB) ending in ``hashes(tok, h)``: the signed MurmurHash3 of each distinct token
+    of ``tokens_cte(rid, tok)``, over its UTF-8 bytes with ``seed``."""
+    word = ("CAST('0x' || substr(x, 8*i+7, 2) || substr(x, 8*i+5, 2) || substr(x, 8*i+3, 2)"
+            " || substr(x, 8*i+1, 2) AS UBIGINT)")
+    body = _mask(f"{_rotl(f'xor(h, {_mix_k('k')})', 13)} * {_u(5)} + {_u(0xE6546B64)}")
+    return f"""vocab AS (SELECT DISTINCT tok FROM {tokens_cte}),
+hex_words AS (SELECT tok, hex(encode(tok)) AS x, octet_length(encode(tok)) AS nb FROM vocab),
+blocks AS (SELECT tok, nb,
+    list_transform(range(nb // 4), lambda i: {word}) AS ks,
+    CASE nb % 4 WHEN 0 THEN NULL
+        WHEN 1 THEN CAST('0x' || substr(x, 2*nb-1, 2) AS UBIGINT)
+        WHEN 2 THEN CAST('0x' || substr(x, 2*nb-1, 2) || substr(x, 2*nb-3, 2) AS UBIGINT)
+        ELSE CAST('0x' || substr(x, 2*nb-1, 2) || substr(x, 2*nb-3, 2) || substr(x, 2*nb-5, 2) AS UBIGINT)
+    END AS tail
+  FROM hex_words),
+body AS (SELECT tok, nb, tail, list_reduce(list_prepend({_u(seed)}, ks), lambda h, k: {body}) AS h FROM blocks),
+tailed AS (SELECT tok, xor(CASE WHEN tail IS NULL THEN h ELSE xor(h, {_mix_k('tail')}) END, CAST(nb AS UBIGINT)) AS h
+  FROM body),
+fmix1 AS (SELECT tok, {_mask(f"xor(h, h >> 16) * {_u(0x85EBCA6B)}")} AS h FROM tailed),
+fmix2 AS (SELECT tok, {_mask(f"xor(h, h >> 13) * {_u(0xC2B2AE35)}")} AS h FROM fmix1),
+hashes AS (SELECT tok, CAST(xor(h, h >> 16) AS BIGINT)
+    - CASE WHEN xor(h, h >> 16) >= 2147483648 THEN 4294967296 ELSE 0 END AS h FROM fmix2)"""
+
+
+def hashed_vectors_sql(tokens_sql: str, seed: int, width: int, signed: bool) -> str:
+    """DuckDB statement of a hashed term vector per row of ``tokens_sql(id, tokens)``."""
+    bucket = f"abs(h) % {width}" if signed else f"((h % {width}) + {width}) % {width}"
+    value = "CASE WHEN h >= 0 THEN 1.0 ELSE -1.0 END" if signed else "1.0"
+    return f"""WITH docs AS MATERIALIZED (SELECT row_number() OVER () AS rid, id, tokens FROM ({tokens_sql})),
+occ AS (SELECT rid, unnest(tokens) AS tok FROM docs),
+{token_hash_ctes("occ", seed)},
+cells AS (SELECT rid, CAST({bucket} AS INTEGER) AS bucket, sum({value}) AS v
+  FROM occ JOIN hashes USING (tok) GROUP BY ALL HAVING sum({value}) <> 0)
+SELECT d.id,
+    coalesce(list(c.bucket ORDER BY c.bucket) FILTER (WHERE c.bucket IS NOT NULL), CAST([] AS INTEGER[])) AS indices,
+    coalesce(list(CAST(c.v AS DOUBLE) ORDER BY c.bucket) FILTER (WHERE c.bucket IS NOT NULL), CAST([] AS DOUBLE[]))
+        AS "values"
+FROM docs d LEFT JOIN cells c USING (rid)
+GROUP BY d.rid, d.id"""
+
+
+HASHED_COUNTS_SQL = hashed_vectors_sql(ASCII_TOKENS_FILTERED_SQL, seed=42, width=chains.RATING_WIDTH, signed=False)
+
+SIGNED_HASHED_COUNTS_SQL = hashed_vectors_sql(UNICODE_TOKENS_FILTERED_SQL, seed=0, width=chains.LABEL_WIDTH,
+                                              signed=True)

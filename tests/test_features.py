@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reviewlens.operators import chains
 from reviewlens.operators.stages import ConcatColumns, SignedHashingTF
 from reviewlens.operators.vectors import with_vector_arrays
-from reviewlens.plans import features, staging
+from reviewlens.plans import corpus, features, staging
 from reviewlens.plans.features import apply_stages
 
 
@@ -116,6 +116,11 @@ def _multiset(rows):
     (features.tokenize_split, features.ASCII_TOKENS_SQL),
     (features.tokenize_words, features.UNICODE_TOKENS_SQL),
     (features.remove_stop_words_extended, features.UNICODE_TOKENS_FILTERED_SQL),
+    (features.remove_stop_words, features.ASCII_TOKENS_FILTERED_SQL),
+    (features.hashing_tf, features.HASHED_COUNTS_SQL),
+    (features.signed_hashing_tf, features.SIGNED_HASHED_COUNTS_SQL),
+    (corpus.top_tokens, corpus.TOP_TOKENS_SQL),
+    (corpus.hash_bucket_collisions, corpus.HASH_BUCKET_COLLISIONS_SQL),
 ])
 def test_plan_matches_its_sql(spark, small, duck_small, plan, sql):
     got = plan(spark, small).collect()

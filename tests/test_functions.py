@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from reviewlens.functions.hashing import hash_token_lists, token_buckets
 from reviewlens.functions.murmur import murmur3_32
-from reviewlens.functions.stopwords import EXTENDED_ENGLISH, spark_english
+from reviewlens.functions.stopwords import EXTENDED_ENGLISH, SPARK_ENGLISH, spark_english
 from reviewlens.functions.text import concat_fill_nulls, concat_skip_nulls
 from reviewlens.functions.vote import clean_vote, impute_vote, lenient_float_cast, strip_separators
 
@@ -61,6 +61,7 @@ def test_stop_lists():
     assert len(EXTENDED_ENGLISH) == 318 and "five" in EXTENDED_ENGLISH and "don" not in EXTENDED_ENGLISH
     english = spark_english()
     assert len(english) == 181 and "don" in english and "five" not in english
+    assert english == SPARK_ENGLISH
 
 
 def test_vote_cleaning_edge_cases(spark):
