@@ -88,7 +88,7 @@ class LabelClassifier(Estimator, _ClassifierParams, DefaultParamsReadable, Defau
         width = int(indexed.select(F.coalesce(v["size"], F.size(v["values"])).alias("size")).first()["size"])
         if len(classes) == 2 and width <= NEWTON_MAX_WIDTH:
             w, b, _ = fit_binary_logistic(indexed, features, index_col, C, width,
-                                          max_iter=min(self.getMaxIter(), 100), tol=self.getTol())
+                                          max_iter=min(self.getMaxIter(), 100), tol=self.getTol(), rows=n)
             coefficients, intercepts = [list(map(float, w))], [b]
         else:
             lr = LogisticRegression(

@@ -12,8 +12,8 @@ Arrow ``mapInPandas`` task; the per-partition sums (one ``(d+1)^2`` matrix
 each, bounded by the feature width, not by the data) are added in a tree of
 Arrow tasks, so at most three reach the driver, and the driver solves one ``(d+1)``-dimensional linear system. The
 training rows are persisted once for all passes, and the passes read them as
-about one partition per core, so the reduction moves one matrix per core per
-pass whatever the size of the data.
+at most one partition per core (fewer for small inputs), so the reduction
+moves at most one matrix per core per pass whatever the size of the data.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ ship_by_value(__name__)
 MAX_WIDTH = 4096
 # Rows per dense block inside a task.
 CHUNK_ROWS = 2048
+# Training rows per partition during the passes (at most one partition per core).
+ROWS_PER_PARTITION = 20_000
 
 
 def _partition_terms(batches, w: np.ndarray, width: int):
@@ -80,7 +82,7 @@ def _tree_sum(partials: DataFrame, partitions: int) -> np.ndarray:
     while groups > 3:
         groups = max(2, math.ceil(math.sqrt(groups)))
         partials = partials.repartition(groups).mapInPandas(_sum_payloads, "terms binary")
-    return sum(np.frombuffer(payload, dtype=np.float64) for payload in partials.toPandas()["terms"])
+    return sum(np.frombuffer(payload.as_buffer(), dtype=np.float64) for payload in partials.toArrow()["terms"])
 
 
 def _sum_terms(data: DataFrame, w: np.ndarray, width: int, partitions: int) -> tuple[float, np.ndarray, np.ndarray]:
@@ -90,13 +92,20 @@ def _sum_terms(data: DataFrame, w: np.ndarray, width: int, partitions: int) -> t
     return float(total[0]), total[1:1 + dim], total[1 + dim:].reshape(dim, dim)
 
 
+def pass_partitions(rows: int, cores: int) -> int:
+    """Partitions for the passes: one per ``ROWS_PER_PARTITION`` rows, at most one per core."""
+    return max(1, min(cores, math.ceil(rows / ROWS_PER_PARTITION)))
+
+
 def fit_binary_logistic(features: DataFrame, features_col: str, target_col: str, C: float, width: int,
-                        max_iter: int = 100, tol: float = 1e-6) -> tuple[np.ndarray, float, int]:
+                        max_iter: int = 100, tol: float = 1e-6, rows: int | None = None
+                        ) -> tuple[np.ndarray, float, int]:
     """Weights, intercept and Newton iterations for targets 0/1 in ``target_col``.
 
     Stops after a step whose largest change is below ``tol`` (relative to the
     weights): convergence is quadratic, so the error left after such a step is
-    of the order of ``tol`` squared.
+    of the order of ``tol`` squared. ``rows``, the number of training rows if
+    known, sizes the partitions of the passes.
     """
     if width > MAX_WIDTH:
         raise ValueError(f"feature width {width} exceeds {MAX_WIDTH} for the Newton solver")
@@ -104,17 +113,18 @@ def fit_binary_logistic(features: DataFrame, features_col: str, target_col: str,
         features.select(F.col(target_col).cast("double").alias("y"), F.col(features_col).alias("f")),
         "f", indices="idx", values="val",
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    # Passes read the persisted rows as about one partition per core: each partition sends one
+    # Passes read the persisted rows as at most one partition per core: each partition sends one
     # (width+1)^2 partial, so the reduction traffic is bounded by the cluster's size, not the data's.
     cores = features.sparkSession.sparkContext.defaultParallelism
-    passes = data.coalesce(cores)
+    parts = pass_partitions(rows, cores) if rows is not None else cores
+    passes = data.coalesce(parts)
     try:
         w = np.zeros(width + 1)
         penalty = np.ones(width + 1)
         penalty[width] = 0.0
         iterations = 0
         for iterations in range(1, max_iter + 1):
-            _, grad, hess = _sum_terms(passes, w, width, cores)
+            _, grad, hess = _sum_terms(passes, w, width, parts)
             grad = C * grad + penalty * w
             hess = C * hess + np.diag(penalty)
             step = np.linalg.solve(hess, grad)

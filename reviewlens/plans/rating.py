@@ -7,6 +7,8 @@ line reads as an all-null row) but every input row is scored.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +29,25 @@ def with_target(rated: DataFrame) -> DataFrame:
     return rated.filter(overall.isNotNull() & ~F.isnan(overall))
 
 
+# Training rows per partition for the solver's passes (at most one partition per core).
+TRAIN_ROWS_PER_PARTITION = 50_000
+
+
 def fit_rating_model(rated: DataFrame, max_iter: int = 100) -> PipelineModel:
-    """Fit features and least squares on the rows with a rating; fails clearly if there are none."""
-    training = tables.spread(with_target(rated))
-    if training.isEmpty():
+    """Fit features and least squares on the rows with a rating; fails clearly if there are none.
+
+    Each solver iteration is one pass over the training rows, paid per
+    partition; the rows are held in one partition per 50,000 (at most one per
+    core), so small inputs do not pay for idle partitions and large ones keep
+    their parallelism.
+    """
+    training = with_target(rated)
+    rows = training.count()
+    if rows == 0:
         raise ValueError("no row has a rating (overall); nothing to train on")
+    cores = rated.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(cores, math.ceil(rows / TRAIN_ROWS_PER_PARTITION)))
+    training = tables.spread(training) if parts >= cores else training.coalesce(parts)
     return rating_chain(max_iter=max_iter).fit(training)
 
 
@@ -142,3 +158,23 @@ def evaluate_rating_model(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(
         [(int(stats["n"]), int(result["test_rows"]), float(result["rmse"]), float(result["baseline_rmse"]))],
         "train_rows bigint, test_rows bigint, rmse double, baseline_rmse double")
+
+
+def rating_error_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: reviews from 2016 on, their mean rating, mean prediction and mean absolute error,
+    for a chain fitted on older reviews, to find products the text model rates badly.
+
+    One hash aggregation by product with partial aggregation per task, so a product holding a
+    large share of all reviews is pre-summed before the shuffle.
+    """
+    rated = with_target(_rated(spark, root)).filter(F.col("unixReviewTime").isNotNull())
+    older = F.col("unixReviewTime") < F.timestamp_seconds(F.lit(TRAIN_CUTOFF_EPOCH_SECONDS))
+    model = fit_rating_model(rated.filter(older))
+    scored = model.transform(rated.filter(~older))
+    err = F.abs(F.col("prediction") - F.col("overall"))
+    return scored.groupBy("asin").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg("overall").alias("mean_rating"),
+        F.avg("prediction").alias("mean_prediction"),
+        F.avg(err).alias("mean_absolute_error"),
+    )

@@ -97,3 +97,49 @@ def test_keyed_csv_round_trip(spark):
 def test_schemas_are_fixed():
     assert [f.name for f in schemas.LABELED][:2] == ["id", "label"]
     assert len(schemas.RATED) == 10 and len(schemas.UNLABELED) == 9 and len(schemas.LABELED) == 11
+
+
+def _expected_reason(line, schema):
+    """Brute-force classification of one raw line, for comparison with the JVM check."""
+    import json as _json
+
+    if not line.strip():
+        return "blank", None
+    try:
+        obj = _json.loads(line)
+    except ValueError:
+        return "not_json", []
+    if not isinstance(obj, dict):
+        return "not_json", []
+    bad = []
+    for field in schema:
+        v = obj.get(field.name)
+        if v is None:
+            continue
+        t = field.dataType.simpleString()
+        is_int = isinstance(v, int) and not isinstance(v, bool)
+        ok = {
+            "string": True,
+            "bigint": is_int and -(2 ** 63) <= v < 2 ** 63,
+            "int": is_int and -(2 ** 31) <= v < 2 ** 31,
+            "boolean": isinstance(v, bool),
+            "float": isinstance(v, (int, float)) and not isinstance(v, bool),
+            "timestamp": is_int,
+        }[t]
+        if not ok:
+            bad.append(field.name)
+    return ("wrong_type", sorted(bad)) if bad else (None, None)
+
+
+def test_quarantine_matches_brute_force(spark, small):
+    from reviewlens.schemas import FEED_SCHEMAS
+
+    lines = spark.read.parquet(f"{small}/review_lines.parquet")
+    got = {r.line_id: (r.reason, r.bad_fields) for r in classify_lines(lines).collect()}
+    want = {}
+    for r in lines.collect():
+        reason = _expected_reason(r.line, FEED_SCHEMAS[r.feed])
+        if reason[0] != "blank":
+            want[r.line_id] = reason
+    assert got == want
+    assert any(v[0] == "not_json" for v in got.values()) and any(v[0] == "wrong_type" for v in got.values())
