@@ -7,8 +7,8 @@ passes over the data, where a first-order solver needs hundreds of passes
 (one Spark job each) on this weakly penalized, unscaled problem.
 
 Each pass computes, per partition, the loss, the gradient and the Hessian
-``X^T diag(p(1-p)) X`` with dense BLAS products over chunks of rows, in an
-Arrow ``mapInPandas`` task; the per-partition sums (one ``(d+1)^2`` matrix
+``X^T diag(p(1-p)) X`` from the rows' stored entries (sparse outer products
+summed with ``bincount``) in an Arrow ``mapInPandas`` task; the per-partition sums (one ``(d+1)^2`` matrix
 each, bounded by the feature width, not by the data) are added in a tree of
 Arrow tasks, so at most three reach the driver, and the driver solves one ``(d+1)``-dimensional linear system. The
 training rows are persisted once for all passes, and the passes read them as
@@ -33,10 +33,48 @@ ship_by_value(__name__)
 
 # Widest feature vector solved this way: the Hessian has (width + 1)^2 entries.
 MAX_WIDTH = 4096
-# Rows per dense block inside a task.
-CHUNK_ROWS = 2048
+# Entry pairs (outer-product terms) per block inside a task, bounding its memory.
+PAIRS_PER_CHUNK = 2_000_000
 # Training rows per partition during the passes (at most one partition per core).
-ROWS_PER_PARTITION = 20_000
+ROWS_PER_PARTITION = 4_000
+
+
+def _chunk_terms(idx_list, val_list, y: np.ndarray, w: np.ndarray, width: int):
+    """Loss, gradient and Hessian of the log loss over a chunk of sparse rows.
+
+    The intercept is one more entry (index ``width``, value 1) of every row.
+    The Hessian adds ``s_i * x_i x_i^T`` as the outer product of each row's
+    stored entries only, so its cost grows with the square of the words in a
+    review, not with the square of the feature width.
+    """
+    dim = width + 1
+    n = len(y)
+    lengths = np.fromiter((len(a) for a in idx_list), dtype=np.int64, count=n) + 1
+    ends = np.cumsum(lengths)
+    starts = ends - lengths
+    total = int(ends[-1]) if n else 0
+    idx = np.empty(total, dtype=np.int64)
+    val = np.empty(total, dtype=np.float64)
+    stored = np.ones(total, dtype=bool)
+    stored[ends - 1] = False
+    if total > n:
+        idx[stored] = np.concatenate([np.asarray(a, dtype=np.int64) for a in idx_list])
+        val[stored] = np.concatenate([np.asarray(a, dtype=np.float64) for a in val_list])
+    idx[ends - 1] = width
+    val[ends - 1] = 1.0
+    row = np.repeat(np.arange(n), lengths)
+    m = np.bincount(row, weights=val * w[idx], minlength=n)
+    p = 0.5 * (1.0 + np.tanh(0.5 * m))
+    loss = float(np.sum(np.logaddexp(0.0, m) - y * m))
+    grad = np.bincount(idx, weights=val * (p - y)[row], minlength=dim)
+    # Every ordered pair (a, b) of entries of the same row.
+    k = lengths[row]
+    left = np.repeat(np.arange(total), k)
+    offset = np.repeat(np.cumsum(k) - k, k)
+    right = np.repeat(starts[row], k) + (np.arange(left.size) - offset)
+    weights = val[left] * val[right] * (p * (1.0 - p))[row[left]]
+    hess = np.bincount(idx[left] * dim + idx[right], weights=weights, minlength=dim * dim)
+    return loss, grad, hess.reshape(dim, dim)
 
 
 def _partition_terms(batches, w: np.ndarray, width: int):
@@ -46,21 +84,19 @@ def _partition_terms(batches, w: np.ndarray, width: int):
     grad = np.zeros(dim)
     hess = np.zeros((dim, dim))
     for pdf in batches:
-        for start in range(0, len(pdf), CHUNK_ROWS):
-            part = pdf.iloc[start:start + CHUNK_ROWS]
-            n = len(part)
-            lengths = np.fromiter((len(a) for a in part["idx"]), dtype=np.int64, count=n)
-            x = np.zeros((n, dim))
-            if lengths.sum():
-                rows = np.repeat(np.arange(n), lengths)
-                x[rows, np.concatenate(part["idx"].to_numpy())] = np.concatenate(part["val"].to_numpy())
-            x[:, width] = 1.0
-            y = part["y"].to_numpy(dtype=np.float64)
-            m = x @ w
-            p = 0.5 * (1.0 + np.tanh(0.5 * m))
-            loss += float(np.sum(np.logaddexp(0.0, m) - y * m))
-            grad += x.T @ (p - y)
-            hess += (x * (p * (1.0 - p))[:, None]).T @ x
+        idx_col, val_col = pdf["idx"].to_numpy(), pdf["val"].to_numpy()
+        y = pdf["y"].to_numpy(dtype=np.float64)
+        pairs = np.cumsum(np.fromiter(((len(a) + 1) ** 2 for a in idx_col), dtype=np.int64, count=len(pdf)))
+        start = 0
+        while start < len(pdf):
+            # Rows up to about PAIRS_PER_CHUNK entry pairs (at least one row) per chunk.
+            done = pairs[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(pairs, done + PAIRS_PER_CHUNK, side="right")))
+            c_loss, c_grad, c_hess = _chunk_terms(idx_col[start:stop], val_col[start:stop], y[start:stop], w, width)
+            loss += c_loss
+            grad += c_grad
+            hess += c_hess
+            start = stop
     payload = np.concatenate([[loss], grad, hess.ravel()])
     yield pd.DataFrame({"terms": [payload.tobytes()]})
 
