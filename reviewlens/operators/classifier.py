@@ -136,6 +136,23 @@ class LabelClassifierModel(Model, _ClassifierParams, MLWritable, MLReadable):
                 prediction = F.when(m == best, c) if prediction is None else prediction.when(m == best, c)
         return out.withColumn(self.getPredictionCol(), prediction).drop(tmp)
 
+    def with_probabilities(self, dataset: DataFrame, output_col: str = "probability") -> DataFrame:
+        """Append an array of class probabilities, in the order of ``classes``."""
+        tmp = "__features_struct"
+        out = dataset.withColumn(tmp, vector_struct(self.getFeaturesCol()))
+        margins = self._margins(F.col(tmp))
+        if len(margins) == 1:
+            second = 1.0 / (1.0 + F.exp(-margins[0]))
+            probs = F.array(1.0 - second, second)
+        else:
+            top = F.greatest(*margins)
+            exps = [F.exp(m - top) for m in margins]
+            total = exps[0]
+            for e in exps[1:]:
+                total = total + e
+            probs = F.array(*[e / total for e in exps])
+        return out.withColumn(output_col, probs).drop(tmp)
+
     def coefficient_rows(self) -> list[tuple[int, int, float]]:
         """``(class_position, idx, weight)`` rows, ``idx = -1`` for the intercept.
 

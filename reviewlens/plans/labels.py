@@ -199,3 +199,31 @@ def evaluate_label_model(spark: SparkSession, root: str) -> DataFrame:
     n_train = train_rows.count()
     return result.select(F.lit(n_train).cast("bigint").alias("train_rows"), "test_rows", "accuracy",
                          "majority_accuracy")
+
+
+CALIBRATION_BINS = 10
+
+
+def label_model_calibration(spark: SparkSession, root: str, bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Reliability of the classifier's probabilities on held-out reviews.
+
+    Trains on staged reviews whose id is not divisible by 5 and scores the rest;
+    per bin of the predicted probability of the second class (``bins`` equal
+    widths): rows, mean predicted probability and the share of rows that hold
+    the second class. Well calibrated probabilities give equal means.
+    """
+    staged = _staged(spark, root, tables.LABELED).filter(F.col("id").isNotNull() & F.col("label").isNotNull())
+    is_test = F.pmod(F.col("id"), F.lit(5)) == 0
+    model = fit_classifier(staged.filter(~is_test))
+    classifier = classifier_stage(model)
+    if len(classifier.classes) != 2:
+        raise ValueError("calibration is defined here for two classes")
+    text_features = model.stages[0].transform(tables.spread(staged.filter(is_test)))
+    scored = classifier.with_probabilities(text_features).select(
+        "label", F.element_at("probability", 2).alias("p"))
+    bin_col = F.least(F.floor(F.col("p") * bins), F.lit(bins - 1)).cast("int")
+    return scored.groupBy(bin_col.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("p").alias("mean_probability"),
+        F.avg((F.col("label") == F.lit(classifier.classes[1])).cast("double")).alias("positive_share"),
+    )

@@ -73,6 +73,16 @@ def compact_output(spark: SparkSession, root: str) -> DataFrame:
     return stage_table(spark, root, tables.LABELED, single_file=True)
 
 
+def project_columns(spark: SparkSession, root: str, columns: tuple[str, ...] = STAGED_COLUMNS) -> DataFrame:
+    """Keep the named columns of ``labeled_reviews``, in the given order (pruned at the scan)."""
+    return tables.read_table(spark, root, tables.LABELED).select(*columns)
+
+
+def derive_column(spark: SparkSession, root: str) -> DataFrame:
+    """Replace ``vote`` in place with its cleaned float, keeping every other column and their order."""
+    return tables.read_table(spark, root, tables.LABELED).withColumns({"vote": clean_vote("vote")})
+
+
 def strip_separators_query(spark: SparkSession, root: str) -> DataFrame:
     df = tables.read_table(spark, root, tables.LABELED)
     return df.select("id", strip_separators("vote").alias("vote"))
@@ -143,6 +153,12 @@ FROM unlabeled_reviews"""
 
 STAGED_UNLABELED_COUNT_SQL = "SELECT count(*) AS n FROM unlabeled_reviews"
 
+PROJECTED_COLUMNS_SQL = "SELECT id, label, vote, reviewText, summary FROM labeled_reviews"
+
+VOTE_REPLACED_SQL = f"""SELECT id, label, {CLEANED_VOTE_EXPR} AS vote, verified, reviewTime, reviewerID, asin,
+       reviewerName, reviewText, summary, unixReviewTime
+FROM labeled_reviews"""
+
 IMPUTED_VOTES_SQL = f"""SELECT id, CASE WHEN v IS NULL OR isnan(v) THEN CAST(0 AS FLOAT) ELSE v END AS vote
 FROM (SELECT id, {CLEANED_VOTE_EXPR} AS v FROM labeled_reviews)"""
 

@@ -112,6 +112,8 @@ def _multiset(rows):
     (staging.compact_output, staging.STAGED_REVIEWS_SQL),
     (staging.parquet_sink_staged, staging.STAGED_UNLABELED_SQL),
     (staging.count_rows, staging.STAGED_UNLABELED_COUNT_SQL),
+    (staging.project_columns, staging.PROJECTED_COLUMNS_SQL),
+    (staging.derive_column, staging.VOTE_REPLACED_SQL),
     (features.sql_stage, features.RATED_WITH_TEXT_SQL),
     (features.tokenize_split, features.ASCII_TOKENS_SQL),
     (features.tokenize_words, features.UNICODE_TOKENS_SQL),

@@ -117,3 +117,16 @@ def test_custom_stage_survives_save_and_load(spark, tiny):
     want = src.select("id", F.concat_ws(" ", F.coalesce("reviewText", F.lit("")),
                                         F.coalesce("summary", F.lit(""))).alias("reviewText_summary"))
     assert got == sorted(want.collect(), key=repr)
+
+
+def test_probabilities_agree_with_classes(spark, tiny):
+    staged = stage_reviews(spark.read.parquet(f"{tiny}/labeled_reviews.parquet"))
+    model = labels.fit_classifier(staged)
+    clf = labels.classifier_stage(model)
+    feats = model.stages[0].transform(staged)
+    rows = clf.with_probabilities(clf.transform(feats)).select("prediction", "probability").collect()
+    for r in rows:
+        assert math.isclose(sum(r.probability), 1.0)
+        assert r.prediction == float(clf.classes[1] if r.probability[1] > 0.5 else clf.classes[0])
+    calib = labels.label_model_calibration(spark, tiny).collect()
+    assert sum(r.rows for r in calib) > 0 and all(0 <= r.bin < 10 for r in calib)
