@@ -5,8 +5,9 @@ intercepts and no feature scaling, for any integer labels (0/1, or star
 ratings 1..5). Classes are indexed in numeric order and mapped back on
 prediction; at least two are required.
 
-Two classes are solved by Newton's method (:mod:`reviewlens.operators.newton`),
-about ten passes over the data. More classes use Spark's multinomial
+Newton's method (:mod:`reviewlens.operators.newton`) solves two classes, and
+multinomial problems of up to ``MAX_MULTINOMIAL_PARAMETERS`` weights, in
+about ten passes over the data. Wider problems use Spark's multinomial
 ``LogisticRegression`` with ``regParam = 1 / (C * n)`` over the ``n`` labeled
 rows and ``standardization=False``, which has the same optimum. Either way the
 fitted model is a coefficient matrix applied in the JVM, with ``C``, the seed,
@@ -30,8 +31,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.operators.linear import struct_margin
+from reviewlens.operators.newton import MAX_MULTINOMIAL_PARAMETERS
 from reviewlens.operators.newton import MAX_WIDTH as NEWTON_MAX_WIDTH
-from reviewlens.operators.newton import fit_binary_logistic
+from reviewlens.operators.newton import fit_binary_logistic, fit_multinomial_logistic
 from reviewlens.operators.vectors import vector_struct
 
 # Upper bound on distinct labels; more than this means the label column is not a class.
@@ -90,6 +92,11 @@ class LabelClassifier(Estimator, _ClassifierParams, DefaultParamsReadable, Defau
             w, b, _ = fit_binary_logistic(indexed, features, index_col, C, width,
                                           max_iter=min(self.getMaxIter(), 100), tol=self.getTol(), rows=n)
             coefficients, intercepts = [list(map(float, w))], [b]
+        elif len(classes) * (width + 1) <= MAX_MULTINOMIAL_PARAMETERS:
+            w, b, _ = fit_multinomial_logistic(indexed, features, index_col, len(classes), C, width,
+                                               max_iter=min(self.getMaxIter(), 100), tol=self.getTol(), rows=n)
+            coefficients = [list(map(float, row)) for row in w]
+            intercepts = [float(x) for x in b]
         else:
             lr = LogisticRegression(
                 featuresCol=features, labelCol=index_col,

@@ -13,6 +13,7 @@ the data.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,15 +24,22 @@ from reviewlens.operators.vectors import vector_struct
 
 MAX_WIDTH = 1 << 22
 
-COEFFICIENTS = T.StructType([
-    T.StructField("idx", T.IntegerType()),
-    T.StructField("weight", T.DoubleType()),
-])
+def double_array(values: Sequence[float]) -> Column:
+    """A constant ``array<double>`` column built from one JSON literal.
+
+    Spark folds it into a single array constant when planning, where a list
+    literal would become one expression per element.
+    """
+    text = json.dumps([float(v) for v in values], allow_nan=True).replace("Infinity", '"Infinity"')
+    text = text.replace('-"Infinity"', '"-Infinity"').replace("NaN", '"NaN"')
+    return F.from_json(F.lit(text), T.ArrayType(T.DoubleType()), {"allowNonNumericNumbers": "true"})
 
 
 def coefficient_table(spark: SparkSession, weights: Sequence[float], intercept: float) -> DataFrame:
-    rows = [(-1, float(intercept))] + [(i, float(w)) for i, w in enumerate(weights)]
-    return spark.createDataFrame(rows, COEFFICIENTS)
+    """Coefficient table of ``weights`` (indices 0..n-1) and ``intercept`` (index -1)."""
+    values = double_array([float(intercept), *weights])
+    return spark.range(1).select(F.posexplode(values).alias("pos", "weight")).select(
+        (F.col("pos") - 1).cast("int").alias("idx"), F.col("weight"))
 
 
 def collect_coefficients(coefficients: DataFrame) -> tuple[list[float], float]:
@@ -51,7 +59,7 @@ def linear_margin(features: str | Column, weights: Sequence[float], intercept: f
 
 def struct_margin(v: Column, weights: Sequence[float], intercept: float) -> Column:
     """:func:`linear_margin` over a vector already in storage-struct form (see ``vector_struct``)."""
-    w = F.lit([float(x) for x in weights])
+    w = double_array(weights)
     width = len(weights)
 
     def term(i, x):

@@ -170,3 +170,134 @@ def fit_binary_logistic(features: DataFrame, features_col: str, target_col: str,
         return w[:width], float(w[width]), iterations
     finally:
         data.unpersist()
+
+
+# Largest number of free parameters, classes x (width + 1), solved by the multinomial Newton method.
+MAX_MULTINOMIAL_PARAMETERS = 8192
+
+
+def _rows_and_pairs(idx_list, val_list, width: int):
+    """Flattened entries of a chunk (intercept appended to each row) and every same-row entry pair."""
+    n = len(idx_list)
+    lengths = np.fromiter((len(a) for a in idx_list), dtype=np.int64, count=n) + 1
+    ends = np.cumsum(lengths)
+    starts = ends - lengths
+    total = int(ends[-1]) if n else 0
+    idx = np.empty(total, dtype=np.int64)
+    val = np.empty(total, dtype=np.float64)
+    stored = np.ones(total, dtype=bool)
+    stored[ends - 1] = False
+    if total > n:
+        idx[stored] = np.concatenate([np.asarray(a, dtype=np.int64) for a in idx_list])
+        val[stored] = np.concatenate([np.asarray(a, dtype=np.float64) for a in val_list])
+    idx[ends - 1] = width
+    val[ends - 1] = 1.0
+    row = np.repeat(np.arange(n), lengths)
+    k = lengths[row]
+    left = np.repeat(np.arange(total), k)
+    offset = np.repeat(np.cumsum(k) - k, k)
+    right = np.repeat(starts[row], k) + (np.arange(left.size) - offset)
+    return idx, val, row, left, right
+
+
+def _multinomial_chunk(idx_list, val_list, y: np.ndarray, theta: np.ndarray, width: int):
+    """Loss, gradient (classes x dim) and Hessian blocks (k <= l) of the softmax log loss over a chunk."""
+    dim = width + 1
+    classes = theta.shape[0]
+    n = len(y)
+    idx, val, row, left, right = _rows_and_pairs(idx_list, val_list, width)
+    margins = np.stack([np.bincount(row, weights=val * theta[k][idx], minlength=n) for k in range(classes)], axis=1)
+    top = margins.max(axis=1, keepdims=True)
+    expd = np.exp(margins - top)
+    norm = expd.sum(axis=1, keepdims=True)
+    probs = expd / norm
+    target = y.astype(np.int64)
+    loss = float(np.sum(np.log(norm[:, 0]) + top[:, 0] - margins[np.arange(n), target]))
+    resid = probs.copy()
+    resid[np.arange(n), target] -= 1.0
+    grad = np.stack([np.bincount(idx, weights=val * resid[row, k], minlength=dim) for k in range(classes)])
+    key = idx[left] * dim + idx[right]
+    base = val[left] * val[right]
+    pair_probs = probs[row[left]]
+    blocks = []
+    for k in range(classes):
+        for m in range(k, classes):
+            c = pair_probs[:, k] * ((1.0 if k == m else 0.0) - pair_probs[:, m])
+            blocks.append(np.bincount(key, weights=base * c, minlength=dim * dim))
+    return loss, grad, np.stack(blocks)
+
+
+def _multinomial_partition(batches, theta: np.ndarray, width: int):
+    dim = width + 1
+    classes = theta.shape[0]
+    loss = 0.0
+    grad = np.zeros((classes, dim))
+    blocks = np.zeros((classes * (classes + 1) // 2, dim * dim))
+    for pdf in batches:
+        idx_col, val_col = pdf["idx"].to_numpy(), pdf["val"].to_numpy()
+        y = pdf["y"].to_numpy(dtype=np.float64)
+        pairs = np.cumsum(np.fromiter(((len(a) + 1) ** 2 for a in idx_col), dtype=np.int64, count=len(pdf)))
+        start = 0
+        while start < len(pdf):
+            done = pairs[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(pairs, done + PAIRS_PER_CHUNK // classes, side="right")))
+            c_loss, c_grad, c_blocks = _multinomial_chunk(idx_col[start:stop], val_col[start:stop], y[start:stop],
+                                                          theta, width)
+            loss += c_loss
+            grad += c_grad
+            blocks += c_blocks
+            start = stop
+    payload = np.concatenate([[loss], grad.ravel(), blocks.ravel()])
+    yield pd.DataFrame({"terms": [payload.tobytes()]})
+
+
+def fit_multinomial_logistic(features: DataFrame, features_col: str, target_col: str, classes: int, C: float,
+                             width: int, max_iter: int = 100, tol: float = 1e-6, rows: int | None = None
+                             ) -> tuple[np.ndarray, np.ndarray, int]:
+    """Weights (classes x width), intercepts and Newton iterations for targets ``0..classes-1``.
+
+    Minimizes ``C * sum(log loss) + 1/2 * ||W||^2`` over all classes' weights
+    with unpenalized intercepts. The loss does not change when every intercept
+    moves by the same amount, so the last class's intercept is held at 0; the
+    weights, and so the predictions, are those of the unique optimum. Each
+    pass sends one set of class-pair Hessian blocks per partition.
+    """
+    dim = width + 1
+    size = classes * dim
+    if size > MAX_MULTINOMIAL_PARAMETERS:
+        raise ValueError(f"{classes} classes x {dim} exceeds {MAX_MULTINOMIAL_PARAMETERS} parameters")
+    data = with_vector_arrays(
+        features.select(F.col(target_col).cast("double").alias("y"), F.col(features_col).alias("f")),
+        "f", indices="idx", values="val",
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    parts = pass_partitions(rows, cores) if rows is not None else cores
+    passes = data.coalesce(parts)
+    penalty = np.tile(np.append(np.ones(width), 0.0), classes)
+    free = np.ones(size, dtype=bool)
+    free[size - 1] = False  # the last class's intercept
+    pairs = [(k, m) for k in range(classes) for m in range(k, classes)]
+    try:
+        theta = np.zeros(size)
+        iterations = 0
+        for iterations in range(1, max_iter + 1):
+            current = theta.reshape(classes, dim)
+            result = passes.mapInPandas(lambda it: _multinomial_partition(it, current, width), "terms binary")
+            total = _tree_sum(result, parts)
+            grad = C * total[1:1 + size] + penalty * theta
+            blocks = total[1 + size:].reshape(len(pairs), dim, dim)
+            hess = np.zeros((size, size))
+            for (k, m), block in zip(pairs, blocks):
+                hess[k * dim:(k + 1) * dim, m * dim:(m + 1) * dim] = C * block
+                if k != m:
+                    hess[m * dim:(m + 1) * dim, k * dim:(k + 1) * dim] = C * block.T
+            hess[np.diag_indices(size)] += penalty
+            step = np.zeros(size)
+            step[free] = np.linalg.solve(hess[np.ix_(free, free)], grad[free])
+            theta = theta - step
+            if np.max(np.abs(step)) <= tol * max(1.0, float(np.max(np.abs(theta)))):
+                break
+        final = theta.reshape(classes, dim)
+        return final[:, :width], final[:, width], iterations
+    finally:
+        data.unpersist()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators.chains import LABEL_WIDTH, label_chain
 from reviewlens.operators.classifier import LabelClassifier, LabelClassifierModel
-from reviewlens.operators.linear import COEFFICIENTS
+from reviewlens.operators.linear import coefficient_table
 from reviewlens.operators.registry import ModelRegistry
 from reviewlens.plans import tables
 from reviewlens.plans.features import assemble_vote_features, label_features
@@ -94,8 +94,7 @@ def logistic_regression_fit(spark: SparkSession, root: str) -> DataFrame:
     """Per-bucket weights and the intercept (``idx = -1``) of the two-class fit, C = 10."""
     staged = label_features(tables.spread(_staged(spark, root, tables.LABELED)), 5)
     model = LabelClassifier(featuresCol="features", labelCol="label", C=DEFAULT_C).fit(staged)
-    rows = [(idx, w) for k, idx, w in model.coefficient_rows() if k == 1]
-    return spark.createDataFrame(rows, COEFFICIENTS)
+    return coefficient_table(spark, model.coefficients[0], model.intercepts[0])
 
 
 def fit_with_params(spark: SparkSession, root: str, C: float = 1.0, seed: int = 7) -> DataFrame:

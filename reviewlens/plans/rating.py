@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators.chains import rating_chain
-from reviewlens.operators.linear import COEFFICIENTS
+from reviewlens.operators.linear import coefficient_table
 from reviewlens.plans import tables
 from reviewlens.session import scratch_path
 from reviewlens.sources.files import write_csv
@@ -131,9 +131,7 @@ def rating_model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 def rating_model_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """The fitted regressor's intercept (``idx = -1``) and weight of every hashed bucket."""
     regressor = fit_rating_model(_rated(spark, root)).stages[-1]
-    rows = [(-1, float(regressor.intercept))]
-    rows += [(i, float(w)) for i, w in enumerate(regressor.coefficients.toArray())]
-    return spark.createDataFrame(rows, COEFFICIENTS)
+    return coefficient_table(spark, regressor.coefficients.toArray(), regressor.intercept)
 
 
 def evaluate_rating_model(spark: SparkSession, root: str) -> DataFrame:

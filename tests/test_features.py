@@ -20,6 +20,7 @@ def _texts(spark, texts):
                                  "id bigint, reviewText string, summary string")
 
 
+# Made-up review texts covering punctuation, case, contractions, accents and stop words.
 FIXED = [
     "Great product, great price! Five Stars",
     "This is NOT good. Don't buy",

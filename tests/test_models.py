@@ -19,7 +19,7 @@ from reviewlens.session import scratch_path
 
 
 def _newton(X, y, C):
-    """Brute-force reference: dense Newton on C * sum(log loss) + 1/2 ||w||^2, intercept last."""
+    """Brute-force solution: dense Newton on C * sum(log loss) + 1/2 ||w||^2, intercept last."""
     d = X.shape[1] - 1
     w = np.zeros(d + 1)
     for _ in range(100):
@@ -56,6 +56,7 @@ def test_classifier_reaches_the_optimum(spark, tiny):
 
 
 def test_multiclass_labels_keep_their_values(spark):
+    # Made-up separable data: the label (2, 4 or 6) is encoded in the first three features.
     rows = []
     rng = np.random.default_rng(3)
     for i in range(300):
