@@ -1,7 +1,8 @@
-"""Two-class L2-penalized logistic regression by Newton's method, distributed.
+"""L2-penalized logistic regression by Newton's method, distributed.
 
-Minimizes ``C * sum(log loss) + 1/2 * ||w||^2`` with an unpenalized intercept,
-without feature scaling. The objective is smooth and strictly convex, so
+Minimizes ``C * sum(log loss) + 1/2 * ||w||^2`` with unpenalized intercepts,
+without feature scaling, for two classes and (with one weight vector per
+class) for several. The objective is smooth and strictly convex, so
 Newton's method reaches the unique optimum to machine precision in about ten
 passes over the data, where a first-order solver needs hundreds of passes
 (one Spark job each) on this weakly penalized, unscaled problem.
@@ -39,16 +40,9 @@ PAIRS_PER_CHUNK = 2_000_000
 ROWS_PER_PARTITION = 4_000
 
 
-def _chunk_terms(idx_list, val_list, y: np.ndarray, w: np.ndarray, width: int):
-    """Loss, gradient and Hessian of the log loss over a chunk of sparse rows.
-
-    The intercept is one more entry (index ``width``, value 1) of every row.
-    The Hessian adds ``s_i * x_i x_i^T`` as the outer product of each row's
-    stored entries only, so its cost grows with the square of the words in a
-    review, not with the square of the feature width.
-    """
-    dim = width + 1
-    n = len(y)
+def _rows_and_pairs(idx_list, val_list, width: int):
+    """Flattened entries of a chunk (intercept appended to each row) and every same-row entry pair."""
+    n = len(idx_list)
     lengths = np.fromiter((len(a) for a in idx_list), dtype=np.int64, count=n) + 1
     ends = np.cumsum(lengths)
     starts = ends - lengths
@@ -63,15 +57,28 @@ def _chunk_terms(idx_list, val_list, y: np.ndarray, w: np.ndarray, width: int):
     idx[ends - 1] = width
     val[ends - 1] = 1.0
     row = np.repeat(np.arange(n), lengths)
-    m = np.bincount(row, weights=val * w[idx], minlength=n)
-    p = 0.5 * (1.0 + np.tanh(0.5 * m))
-    loss = float(np.sum(np.logaddexp(0.0, m) - y * m))
-    grad = np.bincount(idx, weights=val * (p - y)[row], minlength=dim)
-    # Every ordered pair (a, b) of entries of the same row.
     k = lengths[row]
     left = np.repeat(np.arange(total), k)
     offset = np.repeat(np.cumsum(k) - k, k)
     right = np.repeat(starts[row], k) + (np.arange(left.size) - offset)
+    return idx, val, row, left, right
+
+
+def _chunk_terms(idx_list, val_list, y: np.ndarray, w: np.ndarray, width: int):
+    """Loss, gradient and Hessian of the log loss over a chunk of sparse rows.
+
+    The intercept is one more entry (index ``width``, value 1) of every row.
+    The Hessian adds ``s_i * x_i x_i^T`` as the outer product of each row's
+    stored entries only, so its cost grows with the square of the words in a
+    review, not with the square of the feature width.
+    """
+    dim = width + 1
+    n = len(y)
+    idx, val, row, left, right = _rows_and_pairs(idx_list, val_list, width)
+    m = np.bincount(row, weights=val * w[idx], minlength=n)
+    p = 0.5 * (1.0 + np.tanh(0.5 * m))
+    loss = float(np.sum(np.logaddexp(0.0, m) - y * m))
+    grad = np.bincount(idx, weights=val * (p - y)[row], minlength=dim)
     weights = val[left] * val[right] * (p * (1.0 - p))[row[left]]
     hess = np.bincount(idx[left] * dim + idx[right], weights=weights, minlength=dim * dim)
     return loss, grad, hess.reshape(dim, dim)
@@ -176,30 +183,6 @@ def fit_binary_logistic(features: DataFrame, features_col: str, target_col: str,
 MAX_MULTINOMIAL_PARAMETERS = 8192
 
 
-def _rows_and_pairs(idx_list, val_list, width: int):
-    """Flattened entries of a chunk (intercept appended to each row) and every same-row entry pair."""
-    n = len(idx_list)
-    lengths = np.fromiter((len(a) for a in idx_list), dtype=np.int64, count=n) + 1
-    ends = np.cumsum(lengths)
-    starts = ends - lengths
-    total = int(ends[-1]) if n else 0
-    idx = np.empty(total, dtype=np.int64)
-    val = np.empty(total, dtype=np.float64)
-    stored = np.ones(total, dtype=bool)
-    stored[ends - 1] = False
-    if total > n:
-        idx[stored] = np.concatenate([np.asarray(a, dtype=np.int64) for a in idx_list])
-        val[stored] = np.concatenate([np.asarray(a, dtype=np.float64) for a in val_list])
-    idx[ends - 1] = width
-    val[ends - 1] = 1.0
-    row = np.repeat(np.arange(n), lengths)
-    k = lengths[row]
-    left = np.repeat(np.arange(total), k)
-    offset = np.repeat(np.cumsum(k) - k, k)
-    right = np.repeat(starts[row], k) + (np.arange(left.size) - offset)
-    return idx, val, row, left, right
-
-
 def _multinomial_chunk(idx_list, val_list, y: np.ndarray, theta: np.ndarray, width: int):
     """Loss, gradient (classes x dim) and Hessian blocks (k <= l) of the softmax log loss over a chunk."""
     dim = width + 1
