@@ -114,7 +114,7 @@ def _collisions_sql(path: str, tokens_sql: str, seed: int, width: int, signed: b
 {features.token_hash_ctes("occ", seed)},
 per_token AS (SELECT tok, count(*) AS occurrences FROM occ GROUP BY tok)
 SELECT '{path}' AS path, CAST({bucket} AS INTEGER) AS bucket, count(*) AS distinct_tokens,
-    sum(occurrences) AS occurrences
+    CAST(sum(occurrences) AS BIGINT) AS occurrences
 FROM per_token JOIN hashes USING (tok)
 GROUP BY ALL)"""
 

@@ -120,7 +120,9 @@ _SKIP_NULLS_TEXT = """CASE WHEN reviewText IS NULL THEN coalesce(summary, '')
      ELSE reviewText || ' ' || summary END"""
 _FILLED_TEXT = "coalesce(reviewText, '') || ' ' || coalesce(summary, '')"
 
-RATED_WITH_TEXT_SQL = f"SELECT *, {_SKIP_NULLS_TEXT} AS text FROM rated_reviews"
+RATED_WITH_TEXT_SQL = f"""SELECT overall, vote, verified, reviewTime, reviewerID, asin, reviewerName, reviewText, summary,
+       CAST(unixReviewTime AS TIMESTAMP) AS unixReviewTime, {_SKIP_NULLS_TEXT} AS text
+FROM rated_reviews"""
 
 ASCII_TOKENS_SQL = f"""SELECT id, regexp_extract_all(lower({_SKIP_NULLS_TEXT}), '[a-z0-9_]+') AS tokens
 FROM labeled_reviews"""

@@ -156,7 +156,7 @@ STAGED_UNLABELED_COUNT_SQL = "SELECT count(*) AS n FROM unlabeled_reviews"
 PROJECTED_COLUMNS_SQL = "SELECT id, label, vote, reviewText, summary FROM labeled_reviews"
 
 VOTE_REPLACED_SQL = f"""SELECT id, label, {CLEANED_VOTE_EXPR} AS vote, verified, reviewTime, reviewerID, asin,
-       reviewerName, reviewText, summary, unixReviewTime
+       reviewerName, reviewText, summary, CAST(unixReviewTime AS TIMESTAMP) AS unixReviewTime
 FROM labeled_reviews"""
 
 IMPUTED_VOTES_SQL = f"""SELECT id, CASE WHEN v IS NULL OR isnan(v) THEN CAST(0 AS FLOAT) ELSE v END AS vote
