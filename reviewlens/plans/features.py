@@ -18,7 +18,7 @@ from reviewlens.operators import chains
 from reviewlens.operators.stages import ConcatColumns
 from reviewlens.operators.vectors import with_vector_arrays
 from reviewlens.plans import tables
-from reviewlens.plans.staging import stage_reviews
+from reviewlens.plans.staging import CLEANED_VOTE_EXPR, stage_reviews
 from reviewlens.session import scratch_path
 
 
@@ -185,24 +185,57 @@ hashes AS (SELECT tok, CAST(xor(h, h >> 16) AS BIGINT)
     - CASE WHEN xor(h, h >> 16) >= 2147483648 THEN 4294967296 ELSE 0 END AS h FROM fmix2)"""
 
 
-def hashed_vectors_sql(tokens_sql: str, seed: int, width: int, signed: bool) -> str:
-    """DuckDB statement of a hashed term vector per row of ``tokens_sql(id, tokens)``."""
+def hashed_vectors_sql(tokens_sql: str, seed: int, width: int, signed: bool, extra: tuple[str, ...] = ()) -> str:
+    """DuckDB statement of a hashed term vector per row of ``tokens_sql(id, tokens, *extra)``.
+
+    The ``extra`` columns are carried along unchanged.
+    """
     bucket = f"abs(h) % {width}" if signed else f"((h % {width}) + {width}) % {width}"
     value = "CASE WHEN h >= 0 THEN 1.0 ELSE -1.0 END" if signed else "1.0"
-    return f"""WITH docs AS MATERIALIZED (SELECT row_number() OVER () AS rid, id, tokens FROM ({tokens_sql})),
+    carried = "".join(f", {c}" for c in extra)
+    carried_d = "".join(f", d.{c}" for c in extra)
+    return f"""WITH docs AS MATERIALIZED (SELECT row_number() OVER () AS rid, id, tokens{carried} FROM ({tokens_sql})),
 occ AS (SELECT rid, unnest(tokens) AS tok FROM docs),
 {token_hash_ctes("occ", seed)},
 cells AS (SELECT rid, CAST({bucket} AS INTEGER) AS bucket, sum({value}) AS v
   FROM occ JOIN hashes USING (tok) GROUP BY ALL HAVING sum({value}) <> 0)
-SELECT d.id,
+SELECT d.id{carried_d},
     coalesce(list(c.bucket ORDER BY c.bucket) FILTER (WHERE c.bucket IS NOT NULL), CAST([] AS INTEGER[])) AS indices,
     coalesce(list(CAST(c.v AS DOUBLE) ORDER BY c.bucket) FILTER (WHERE c.bucket IS NOT NULL), CAST([] AS DOUBLE[]))
         AS "values"
 FROM docs d LEFT JOIN cells c USING (rid)
-GROUP BY d.rid, d.id"""
+GROUP BY d.rid, d.id{carried_d}"""
 
 
 HASHED_COUNTS_SQL = hashed_vectors_sql(ASCII_TOKENS_FILTERED_SQL, seed=42, width=chains.RATING_WIDTH, signed=False)
 
 SIGNED_HASHED_COUNTS_SQL = hashed_vectors_sql(UNICODE_TOKENS_FILTERED_SQL, seed=0, width=chains.LABEL_WIDTH,
                                               signed=True)
+
+
+def normalized_sql(vectors_sql: str, extra: tuple[str, ...] = ()) -> str:
+    """DuckDB statement dividing each vector of ``vectors_sql(id, *extra, indices, values)`` by its norm."""
+    carried = "".join(f"{c}, " for c in extra)
+    return f"""SELECT id, {carried}indices,
+    CASE WHEN len("values") = 0 THEN "values"
+         ELSE list_transform("values", lambda v: v / sqrt(list_sum(list_transform("values", lambda x: x * x))))
+    END AS "values"
+FROM ({vectors_sql})"""
+
+
+NORMALIZED_COUNTS_SQL = normalized_sql(HASHED_COUNTS_SQL)
+
+SIGNED_NORMALIZED_SQL = normalized_sql(SIGNED_HASHED_COUNTS_SQL)
+
+_TOKENS_WITH_VOTE_SQL = f"""SELECT id,
+    list_filter(regexp_extract_all(lower({_FILLED_TEXT}), '[\\p{{L}}\\p{{N}}_]{{2,}}'),
+                lambda t: NOT list_contains([{_EXTENDED_STOP_LIST}], t)) AS tokens,
+    CASE WHEN v IS NULL OR isnan(v) THEN 0.0 ELSE CAST(v AS DOUBLE) END AS vote
+FROM (SELECT *, {CLEANED_VOTE_EXPR} AS v FROM labeled_reviews)"""
+
+# The text vector shifted up by one, after the imputed vote at position 0 (left out when it is 0).
+VOTE_AND_TEXT_SQL = f"""SELECT id,
+    CASE WHEN vote <> 0 THEN list_prepend(0, list_transform(indices, lambda i: i + 1))
+         ELSE list_transform(indices, lambda i: i + 1) END AS indices,
+    CASE WHEN vote <> 0 THEN list_prepend(vote, "values") ELSE "values" END AS "values"
+FROM ({normalized_sql(hashed_vectors_sql(_TOKENS_WITH_VOTE_SQL, 0, chains.LABEL_WIDTH, True, ("vote",)), ("vote",))})"""

@@ -122,6 +122,9 @@ def _multiset(rows):
     (features.remove_stop_words, features.ASCII_TOKENS_FILTERED_SQL),
     (features.hashing_tf, features.HASHED_COUNTS_SQL),
     (features.signed_hashing_tf, features.SIGNED_HASHED_COUNTS_SQL),
+    (features.l2_normalize, features.NORMALIZED_COUNTS_SQL),
+    (features.vectorize_text, features.SIGNED_NORMALIZED_SQL),
+    (features.assemble_features, features.VOTE_AND_TEXT_SQL),
     (corpus.top_tokens, corpus.TOP_TOKENS_SQL),
     (corpus.hash_bucket_collisions, corpus.HASH_BUCKET_COLLISIONS_SQL),
 ])
