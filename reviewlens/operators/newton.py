@@ -9,7 +9,8 @@ passes over the data, where a first-order solver needs hundreds of passes
 
 Each pass computes, per partition, the loss, the gradient and the Hessian
 ``X^T diag(p(1-p)) X`` from the rows' stored entries (sparse outer products
-summed with ``bincount``) in an Arrow ``mapInPandas`` task; the per-partition sums (one ``(d+1)^2`` matrix
+summed with ``bincount``, upper triangles only, as every block is symmetric) in an
+Arrow ``mapInPandas`` task; the per-partition sums (one ``(d+1)^2`` matrix
 each, bounded by the feature width, not by the data) are added in a tree of
 Arrow tasks, so at most three reach the driver, and the driver solves one ``(d+1)``-dimensional linear system. The
 training rows are persisted once for all passes, and the passes read them as
@@ -41,7 +42,8 @@ ROWS_PER_PARTITION = 4_000
 
 
 def _rows_and_pairs(idx_list, val_list, width: int):
-    """Flattened entries of a chunk (intercept appended to each row) and every same-row entry pair."""
+    """Flattened entries of a chunk (intercept appended to each row) and its same-row entry pairs
+    ``(a, b)`` with ``a <= b``."""
     n = len(idx_list)
     lengths = np.fromiter((len(a) for a in idx_list), dtype=np.int64, count=n) + 1
     ends = np.cumsum(lengths)
@@ -57,20 +59,39 @@ def _rows_and_pairs(idx_list, val_list, width: int):
     idx[ends - 1] = width
     val[ends - 1] = 1.0
     row = np.repeat(np.arange(n), lengths)
-    k = lengths[row]
+    # Pairs (e, f) with f at or after e in its row: a row's indices ascend (the intercept, at
+    # index ``width``, comes last), so these are the upper triangle of each row's outer product.
+    k = ends[row] - np.arange(total)
     left = np.repeat(np.arange(total), k)
     offset = np.repeat(np.cumsum(k) - k, k)
-    right = np.repeat(starts[row], k) + (np.arange(left.size) - offset)
+    right = left + (np.arange(left.size) - offset)
     return idx, val, row, left, right
 
 
+def _triangle(dim: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.triu_indices(dim)
+
+
+def _pack(upper: np.ndarray, dim: int) -> np.ndarray:
+    """The upper triangle (row by row) of a flattened ``dim x dim`` matrix."""
+    return upper.reshape(dim, dim)[_triangle(dim)]
+
+
+def _unpack(packed: np.ndarray, dim: int) -> np.ndarray:
+    """The symmetric matrix whose upper triangle is ``packed``."""
+    full = np.zeros((dim, dim))
+    full[_triangle(dim)] = packed
+    return full + np.triu(full, 1).T
+
+
 def _chunk_terms(idx_list, val_list, y: np.ndarray, w: np.ndarray, width: int):
     """Loss, gradient and Hessian of the log loss over a chunk of sparse rows.
 
     The intercept is one more entry (index ``width``, value 1) of every row.
     The Hessian adds ``s_i * x_i x_i^T`` as the outer product of each row's
     stored entries only, so its cost grows with the square of the words in a
-    review, not with the square of the feature width.
+    review, not with the square of the feature width. Only its upper triangle
+    is summed (flattened ``dim x dim``, zero below the diagonal).
     """
     dim = width + 1
     n = len(y)
@@ -80,8 +101,8 @@ def _chunk_terms(idx_list, val_list, y: np.ndarray, w: np.ndarray, width: int):
     loss = float(np.sum(np.logaddexp(0.0, m) - y * m))
     grad = np.bincount(idx, weights=val * (p - y)[row], minlength=dim)
     weights = val[left] * val[right] * (p * (1.0 - p))[row[left]]
-    hess = np.bincount(idx[left] * dim + idx[right], weights=weights, minlength=dim * dim)
-    return loss, grad, hess.reshape(dim, dim)
+    upper = np.bincount(idx[left] * dim + idx[right], weights=weights, minlength=dim * dim)
+    return loss, grad, upper
 
 
 def _partition_terms(batches, w: np.ndarray, width: int):
@@ -89,7 +110,7 @@ def _partition_terms(batches, w: np.ndarray, width: int):
     dim = width + 1
     loss = 0.0
     grad = np.zeros(dim)
-    hess = np.zeros((dim, dim))
+    hess = np.zeros(dim * dim)
     for pdf in batches:
         idx_col, val_col = pdf["idx"].to_numpy(), pdf["val"].to_numpy()
         y = pdf["y"].to_numpy(dtype=np.float64)
@@ -104,7 +125,7 @@ def _partition_terms(batches, w: np.ndarray, width: int):
             grad += c_grad
             hess += c_hess
             start = stop
-    payload = np.concatenate([[loss], grad, hess.ravel()])
+    payload = np.concatenate([[loss], grad, _pack(hess, dim)])
     yield pd.DataFrame({"terms": [payload.tobytes()]})
 
 
@@ -132,7 +153,7 @@ def _sum_terms(data: DataFrame, w: np.ndarray, width: int, partitions: int) -> t
     dim = width + 1
     partials = data.mapInPandas(lambda it: _partition_terms(it, w, width), "terms binary")
     total = _tree_sum(partials, partitions)
-    return float(total[0]), total[1:1 + dim], total[1 + dim:].reshape(dim, dim)
+    return float(total[0]), total[1:1 + dim], _unpack(total[1 + dim:], dim)
 
 
 def pass_partitions(rows: int, cores: int) -> int:
@@ -184,7 +205,10 @@ MAX_MULTINOMIAL_PARAMETERS = 8192
 
 
 def _multinomial_chunk(idx_list, val_list, y: np.ndarray, theta: np.ndarray, width: int):
-    """Loss, gradient (classes x dim) and Hessian blocks (k <= l) of the softmax log loss over a chunk."""
+    """Loss, gradient (classes x dim) and Hessian blocks (k <= l) of the softmax log loss over a chunk.
+
+    Every block is symmetric; only its upper triangle is summed.
+    """
     dim = width + 1
     classes = theta.shape[0]
     n = len(y)
@@ -230,7 +254,8 @@ def _multinomial_partition(batches, theta: np.ndarray, width: int):
             grad += c_grad
             blocks += c_blocks
             start = stop
-    payload = np.concatenate([[loss], grad.ravel(), blocks.ravel()])
+    packed = np.concatenate([_pack(block, dim) for block in blocks])
+    payload = np.concatenate([[loss], grad.ravel(), packed])
     yield pd.DataFrame({"terms": [payload.tobytes()]})
 
 
@@ -268,12 +293,13 @@ def fit_multinomial_logistic(features: DataFrame, features_col: str, target_col:
             result = passes.mapInPandas(lambda it: _multinomial_partition(it, current, width), "terms binary")
             total = _tree_sum(result, parts)
             grad = C * total[1:1 + size] + penalty * theta
-            blocks = total[1 + size:].reshape(len(pairs), dim, dim)
+            blocks = total[1 + size:].reshape(len(pairs), -1)
             hess = np.zeros((size, size))
-            for (k, m), block in zip(pairs, blocks):
-                hess[k * dim:(k + 1) * dim, m * dim:(m + 1) * dim] = C * block
+            for (k, m), packed in zip(pairs, blocks):
+                block = C * _unpack(packed, dim)
+                hess[k * dim:(k + 1) * dim, m * dim:(m + 1) * dim] = block
                 if k != m:
-                    hess[m * dim:(m + 1) * dim, k * dim:(k + 1) * dim] = C * block.T
+                    hess[m * dim:(m + 1) * dim, k * dim:(k + 1) * dim] = block
             hess[np.diag_indices(size)] += penalty
             step = np.zeros(size)
             step[free] = np.linalg.solve(hess[np.ix_(free, free)], grad[free])

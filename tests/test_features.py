@@ -6,7 +6,6 @@ import math
 
 import pytest
 from pyspark.ml.feature import HashingTF, RegexTokenizer
-from pyspark.sql import functions as F
 
 from reviewlens.operators import chains
 from reviewlens.operators.stages import ConcatColumns, SignedHashingTF
