@@ -11,7 +11,9 @@ earlier attempt instead of adding rows.
 
 All jobs default to the ``availableNow`` trigger: process everything that has
 arrived, then stop; schedule them to run again for new files, or pass another
-trigger to keep them running.
+trigger to keep them running. A backlog is cut into micro-batches of at most
+``MAX_FILES_PER_BATCH`` files, so catching up after a long stop never builds
+one batch of unbounded size.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 from reviewlens import schemas
 from reviewlens.plans.staging import stage_reviews
 
+MAX_FILES_PER_BATCH = 1000
+
 
 def _start(df: DataFrame, output_dir: str, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
     return (df.writeStream.format("parquet")
@@ -32,14 +36,17 @@ def _start(df: DataFrame, output_dir: str, checkpoint_dir: str, trigger: dict |
             .start(output_dir))
 
 
-def json_stream(spark: SparkSession, input_dir: str, schema=schemas.LABELED) -> DataFrame:
+def json_stream(spark: SparkSession, input_dir: str, schema=schemas.LABELED,
+                max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """Arriving JSON Lines files, read permissively against a declared schema."""
-    return spark.readStream.schema(schema).option("mode", "PERMISSIVE").json(input_dir)
+    return (spark.readStream.schema(schema).option("mode", "PERMISSIVE")
+            .option("maxFilesPerTrigger", max_files).json(input_dir))
 
 
-def parquet_stream(spark: SparkSession, folder: str, schema, glob: str | None = None) -> DataFrame:
+def parquet_stream(spark: SparkSession, folder: str, schema, glob: str | None = None,
+                   max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """Arriving Parquet files (optionally only those matching ``glob``) as a stream."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(folder)
