@@ -10,7 +10,7 @@ from pyspark.ml.feature import HashingTF, RegexTokenizer
 from reviewlens.operators import chains
 from reviewlens.operators.stages import ConcatColumns, SignedHashingTF
 from reviewlens.operators.vectors import with_vector_arrays
-from reviewlens.plans import corpus, features, staging
+from reviewlens.plans import corpus, features, lines, staging
 from reviewlens.plans.features import apply_stages
 
 
@@ -125,6 +125,7 @@ def _multiset(rows):
     (features.vectorize_text, features.SIGNED_NORMALIZED_SQL),
     (features.assemble_features, features.VOTE_AND_TEXT_SQL),
     (corpus.top_tokens, corpus.TOP_TOKENS_SQL),
+    (lines.quarantine_malformed_lines, lines.QUARANTINED_LINES_SQL),
     (corpus.hash_bucket_collisions, corpus.HASH_BUCKET_COLLISIONS_SQL),
 ])
 def test_plan_matches_its_sql(spark, small, duck_small, plan, sql):
