@@ -93,12 +93,20 @@ def train_rating_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predict_ratings(spark: SparkSession, root: str) -> DataFrame:
-    """Unrated reviews scored by a saved and reloaded chain; the CSV gets the predictions."""
+    """Unrated reviews scored by a saved and reloaded chain; the CSV gets the predictions.
+
+    The scored rows are written once, so neither the CSV nor the returned rows
+    repeat the text features.
+    """
     path = scratch_path(spark, "rating-model")
     save_model(fit_rating_model(_rated(spark, root)), path)
     scored = PipelineModel.load(path).transform(_unrated(spark, root))
-    write_csv(scored, scratch_path(spark, "rating-predictions"), ["prediction"])
-    return scored.select("reviewerID", "asin", "unixReviewTime", "prediction")
+    # Scored once into a table; the CSV and the returned rows both read it back.
+    table = scratch_path(spark, "rating-scores")
+    scored.select("reviewerID", "asin", "unixReviewTime", "prediction").write.parquet(table)
+    result = spark.read.parquet(table)
+    write_csv(result, scratch_path(spark, "rating-predictions"), ["prediction"])
+    return result
 
 
 def linear_regression_fit(spark: SparkSession, root: str) -> DataFrame:
