@@ -131,3 +131,19 @@ def test_probabilities_agree_with_classes(spark, tiny):
         assert r.prediction == float(clf.classes[1] if r.probability[1] > 0.5 else clf.classes[0])
     calib = labels.label_model_calibration(spark, tiny).collect()
     assert sum(r.rows for r in calib) > 0 and all(0 <= r.bin < 10 for r in calib)
+
+
+def test_tree_sum_over_many_partitions(spark):
+    import numpy as np
+    import pandas as pd
+
+    from reviewlens.operators.newton import _tree_sum
+
+    def payloads(batches):
+        for pdf in batches:
+            for i in pdf["id"]:
+                yield pd.DataFrame({"terms": [np.full(7, float(i)).tobytes()]})
+
+    partials = spark.range(50).repartition(50).mapInPandas(payloads, "terms binary")
+    total = _tree_sum(partials, 50)
+    assert np.array_equal(total, np.full(7, float(sum(range(50)))))
