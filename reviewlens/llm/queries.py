@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import decontamination, language, mixing, quality, sharding
+from reviewlens.llm import decontamination, language, mixing, near_duplicates, quality, sharding
 from reviewlens.llm.tables import read_table, saved, word_count
 
 
@@ -91,3 +91,8 @@ def identify_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = language.train(docs.where(~held_out(5, 0)).select("lang", "text"))
     found = language.identify_languages(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out(5, 0).alias("held_out"), "lang_pred", "score")
+
+
+def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, and whether it is the one to keep."""
+    return near_duplicates.group_near_duplicates(read_table(spark, sf_dir, "documents"))

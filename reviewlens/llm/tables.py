@@ -38,3 +38,16 @@ def fresh(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+#: A broadcast table of this many keys takes about 50 MB on each executor.
+BROADCAST_KEYS = 1_000_000
+
+
+def keys_to_join(keys: DataFrame) -> DataFrame:
+    """A one-column table of keys, marked for broadcast if it has at most ``BROADCAST_KEYS`` rows.
+
+    With more keys the join shuffles both sides; the result is the same.
+    """
+    few = keys.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS
+    return F.broadcast(keys) if few else keys
