@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import decontamination, language, mixing, near_duplicates, quality, sharding
+from reviewlens.llm import decontamination, language, mixing, near_duplicates, quality, sharding, toxicity
 from reviewlens.llm.tables import read_table, saved, word_count
 
 
@@ -96,3 +96,20 @@ def identify_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, and whether it is the one to keep."""
     return near_duplicates.group_near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def train_toxicity(spark: SparkSession, sf_dir: str, documents: int = 20_000) -> toxicity.ToxicityModel:
+    """Learn from about ``documents`` labeled documents, none of them from the held-out third."""
+    labels = read_table(spark, sf_dir, "labels").where(F.col("toxic").isNotNull() & ~held_out(3, 1)).select("doc_id", "toxic")
+    part = min(1.0, documents / max(1, labels.count()))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(part * 1_000_000)))
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return toxicity.train(saved(docs.join(F.broadcast(chosen), "doc_id"), "toxicity-sample"))
+
+
+def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is toxic; from 0.7 it counts as toxic."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, train_toxicity(spark, sf_dir))
+    predicted = (F.col("toxicity") >= 0.7).cast("int")
+    return scored.select("doc_id", held_out(3, 1).alias("held_out"), F.col("toxicity").alias("score"), predicted.alias("predicted"))
