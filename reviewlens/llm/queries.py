@@ -5,24 +5,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import decontamination, language, mixing, near_duplicates, quality, sharding, toxicity
+from reviewlens.llm import (
+    decontamination,
+    language,
+    licenses,
+    line_duplicates,
+    mixing,
+    near_duplicates,
+    personal_data,
+    quality,
+    sharding,
+    toxicity,
+)
 from reviewlens.llm.tables import read_table, saved, word_count
 
 
+def source_weights(docs: DataFrame) -> dict[str | None, int]:
+    """Weights 1, 2, 3, 1, 2, 3, ... for the sources in code point order, null last."""
+    sources = [r[0] for r in docs.select("source").distinct().collect()]
+    return {s: 1 + i % 3 for i, s in enumerate(sorted(sources, key=lambda s: (s is None, s or "")))}
+
+
 def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document a weighted mix of all sources takes.
 
-    Sources in code point order (null last) weigh 1, 2, 3, 1, 2, 3, ...; the mix
-    is as large as the corpus, and no source is taken more than three times.
+    The mix is as large as the corpus, and no source is taken more than three
+    times.
     """
     docs = read_table(spark, sf_dir, "documents")
     sizes = saved(
         docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), mixing.document_hash("doc_id", "text").alias("key")),
         "document-sizes",
     )
-    sources = [r[0] for r in sizes.select("source").distinct().collect()]
-    ordered = sorted(sources, key=lambda s: (s is None, s or ""))
-    shares = mixing.plan_mix(sizes, {s: 1 + i % 3 for i, s in enumerate(ordered)})
+    shares = mixing.plan_mix(sizes, source_weights(sizes))
     mixed = mixing.apply_mix(sizes, shares)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
 
@@ -113,3 +128,31 @@ def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, train_toxicity(spark, sf_dir))
     predicted = (F.col("toxicity") >= 0.7).cast("int")
     return scored.select("doc_id", held_out(3, 1).alias("held_out"), F.col("toxicity").alias("score"), predicted.alias("predicted"))
+
+
+def find_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All spans of personal data in every document, and how many of each patterned kind."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    marked = saved(personal_data.mark(docs).drop("text"), "personal-data")
+    found = personal_data.add_spans(marked, personal_data.train_classifier(marked))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in personal_data.PATTERNS),
+        F.sha2(personal_data.listed("base"), 256).alias("base_sha256"),
+        personal_data.listed("spans").alias("spans"),
+    )
+
+
+def delete_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents without passages of 50 words or more that an earlier document, or an earlier place, already has."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return line_duplicates.delete_repeated_passages(docs)
+
+
+def scan_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licence notices of every document, and the families they belong to."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = licenses.find_licenses(docs, licenses.train(licenses.sample_paragraphs(docs)))
+    families = F.array_join(F.array_sort(F.array_distinct(F.transform("licenses", lambda x: x["family"]))), ",")
+    return found.select("doc_id", F.size("licenses").alias("n_notices"), families.alias("families"), "licenses")

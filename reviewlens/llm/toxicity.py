@@ -56,7 +56,7 @@ def word_documents(sample: DataFrame, text: str, label: str, most: int) -> DataF
     words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), F.lit(0)))
     each = sample.select(F.col(label).alias("label"), F.explode(words).alias("word"))
     counts = each.groupBy("word").agg(F.count_if(F.expr("label = 1")).alias("toxic"), F.count_if(F.expr("label = 0")).alias("ordinary"))
-    return counts.where("toxic + ordinary > 1").orderBy(F.desc("toxic"), F.desc("ordinary"), "word").limit(most)
+    return counts.orderBy(F.desc("toxic"), F.desc("ordinary"), "word").limit(most)
 
 
 def toxic_stems(counts: list[tuple[str, int, int]], n_toxic: int, n_ordinary: int) -> list[str]:
@@ -67,7 +67,7 @@ def toxic_stems(counts: list[tuple[str, int, int]], n_toxic: int, n_ordinary: in
             stem = f"{word} "[:end]
             toxic[stem] += t
             ordinary[stem] += o
-    least = max(5, SPREAD * n_toxic)
+    least = max(8, SPREAD * n_toxic)
     rate = lambda s: (toxic[s] / (n_toxic + 1)) / ((ordinary[s] + 0.5) / (n_ordinary + 1))
     apart = sorted((s for s, n in toxic.items() if n >= least and rate(s) >= CONTRAST), key=lambda s: (len(s), s))
     chosen: list[str] = []
