@@ -7,9 +7,10 @@ prediction; at least two are required.
 
 Newton's method (:mod:`reviewlens.operators.newton`) solves two classes, and
 multinomial problems of up to ``MAX_MULTINOMIAL_PARAMETERS`` weights, in
-about ten passes over the data. Wider problems use Spark's multinomial
-``LogisticRegression`` with ``regParam = 1 / (C * n)`` over the ``n`` labeled
-rows and ``standardization=False``, which has the same optimum. Either way the
+about ten passes over the data. Wider problems use Spark's
+``LogisticRegression`` (binomial for two classes) with ``regParam = 1 / (C * n)`` over the ``n`` labeled
+rows and ``standardization=False``, which has the same optimum. A fit that does
+not converge within ``maxIter`` iterations fails. Either way the
 fitted model is a coefficient matrix applied in the JVM, with ``C``, the seed,
 the classes and the training row count recorded on it and saved with it.
 """
@@ -38,8 +39,6 @@ from reviewlens.operators.vectors import vector_struct
 
 # Upper bound on distinct labels; more than this means the label column is not a class.
 MAX_CLASSES = 10_000
-# Convergence tolerance of Spark's solver for three or more classes.
-LBFGS_TOL = 1e-6
 
 
 class _ClassifierParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasSeed, HasMaxIter, HasTol):
@@ -90,19 +89,21 @@ class LabelClassifier(Estimator, _ClassifierParams, DefaultParamsReadable, Defau
         width = int(indexed.select(F.coalesce(v["size"], F.size(v["values"])).alias("size")).first()["size"])
         if len(classes) == 2 and width <= NEWTON_MAX_WIDTH:
             w, b, _ = fit_binary_logistic(indexed, features, index_col, C, width,
-                                          max_iter=min(self.getMaxIter(), 100), tol=self.getTol(), rows=n)
+                                          max_iter=self.getMaxIter(), tol=self.getTol())
             coefficients, intercepts = [list(map(float, w))], [b]
         elif len(classes) * (width + 1) <= MAX_MULTINOMIAL_PARAMETERS:
             w, b, _ = fit_multinomial_logistic(indexed, features, index_col, len(classes), C, width,
-                                               max_iter=min(self.getMaxIter(), 100), tol=self.getTol(), rows=n)
+                                               max_iter=self.getMaxIter(), tol=self.getTol())
             coefficients = [list(map(float, row)) for row in w]
             intercepts = [float(x) for x in b]
         else:
             lr = LogisticRegression(
                 featuresCol=features, labelCol=index_col,
                 regParam=1.0 / (C * n), elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                maxIter=self.getMaxIter(), tol=max(self.getTol(), LBFGS_TOL), family="multinomial",
+                maxIter=self.getMaxIter(), tol=self.getTol(), family="binomial" if len(classes) == 2 else "multinomial",
             ).fit(indexed)
+            if lr.summary.totalIterations >= self.getMaxIter():
+                raise RuntimeError(f"the fit did not converge in {self.getMaxIter()} iterations")
             coefficients = [list(map(float, row)) for row in lr.coefficientMatrix.toArray()]
             intercepts = [float(x) for x in lr.interceptVector.toArray()]
         model = LabelClassifierModel(classes, coefficients, intercepts, training_rows=n)

@@ -25,7 +25,7 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens._pickling import ship_by_value
@@ -37,8 +37,6 @@ ship_by_value(__name__)
 MAX_WIDTH = 4096
 # Entry pairs (outer-product terms) per block inside a task, bounding its memory.
 PAIRS_PER_CHUNK = 2_000_000
-# Training rows per partition during the passes (at most one partition per core).
-ROWS_PER_PARTITION = 4_000
 
 
 def _rows_and_pairs(idx_list, val_list, width: int):
@@ -156,32 +154,43 @@ def _sum_terms(data: DataFrame, w: np.ndarray, width: int, partitions: int) -> t
     return float(total[0]), total[1:1 + dim], _unpack(total[1 + dim:], dim)
 
 
-def pass_partitions(rows: int, cores: int) -> int:
-    """Partitions for the passes: one per ``ROWS_PER_PARTITION`` rows, at most one per core."""
-    return max(1, min(cores, math.ceil(rows / ROWS_PER_PARTITION)))
+def solver_tasks(spark: SparkSession) -> int:
+    """Most tasks that hold the training rows while a solver goes over them again and again.
+
+    Set by ``spark.reviewlens.solverTasks``; by default as many as a shuffle has partitions.
+    """
+    return int(spark.conf.get("spark.reviewlens.solverTasks", None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def cached_for_passes(data: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Compute and cache ``data`` in all its tasks, then merge the cached rows; returns both tables.
+
+    The text features behind ``data`` are so computed once and in parallel,
+    however few tasks the passes use.
+    """
+    cached = data.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.write.format("noop").mode("overwrite").save()
+    return cached, cached.coalesce(solver_tasks(data.sparkSession))
 
 
 def fit_binary_logistic(features: DataFrame, features_col: str, target_col: str, C: float, width: int,
-                        max_iter: int = 100, tol: float = 1e-6, rows: int | None = None
-                        ) -> tuple[np.ndarray, float, int]:
+                        max_iter: int = 100, tol: float = 1e-6) -> tuple[np.ndarray, float, int]:
     """Weights, intercept and Newton iterations for targets 0/1 in ``target_col``.
 
     Stops after a step whose largest change is below ``tol`` (relative to the
     weights): convergence is quadratic, so the error left after such a step is
-    of the order of ``tol`` squared. ``rows``, the number of training rows if
-    known, sizes the partitions of the passes.
+    of the order of ``tol`` squared. Raises an error if ``max_iter`` steps don't
+    get there.
     """
     if width > MAX_WIDTH:
         raise ValueError(f"feature width {width} exceeds {MAX_WIDTH} for the Newton solver")
     data = with_vector_arrays(
         features.select(F.col(target_col).cast("double").alias("y"), F.col(features_col).alias("f")),
         "f", indices="idx", values="val",
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    # Passes read the persisted rows as at most one partition per core: each partition sends one
-    # (width+1)^2 partial, so the reduction traffic is bounded by the cluster's size, not the data's.
-    cores = features.sparkSession.sparkContext.defaultParallelism
-    parts = pass_partitions(rows, cores) if rows is not None else cores
-    passes = data.coalesce(parts)
+    )
+    # Each task of a pass sends one (width+1)^2 partial: the traffic doesn't grow with the data.
+    data, passes = cached_for_passes(data)
+    parts = solver_tasks(features.sparkSession)
     try:
         w = np.zeros(width + 1)
         penalty = np.ones(width + 1)
@@ -195,6 +204,8 @@ def fit_binary_logistic(features: DataFrame, features_col: str, target_col: str,
             w = w - step
             if np.max(np.abs(step)) <= tol * max(1.0, float(np.max(np.abs(w)))):
                 break
+        else:
+            raise RuntimeError(f"the fit did not converge in {max_iter} iterations")
         return w[:width], float(w[width]), iterations
     finally:
         data.unpersist()
@@ -260,7 +271,7 @@ def _multinomial_partition(batches, theta: np.ndarray, width: int):
 
 
 def fit_multinomial_logistic(features: DataFrame, features_col: str, target_col: str, classes: int, C: float,
-                             width: int, max_iter: int = 100, tol: float = 1e-6, rows: int | None = None
+                             width: int, max_iter: int = 100, tol: float = 1e-6
                              ) -> tuple[np.ndarray, np.ndarray, int]:
     """Weights (classes x width), intercepts and Newton iterations for targets ``0..classes-1``.
 
@@ -277,10 +288,9 @@ def fit_multinomial_logistic(features: DataFrame, features_col: str, target_col:
     data = with_vector_arrays(
         features.select(F.col(target_col).cast("double").alias("y"), F.col(features_col).alias("f")),
         "f", indices="idx", values="val",
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    cores = features.sparkSession.sparkContext.defaultParallelism
-    parts = pass_partitions(rows, cores) if rows is not None else cores
-    passes = data.coalesce(parts)
+    )
+    data, passes = cached_for_passes(data)
+    parts = solver_tasks(features.sparkSession)
     penalty = np.tile(np.append(np.ones(width), 0.0), classes)
     free = np.ones(size, dtype=bool)
     free[size - 1] = False  # the last class's intercept
@@ -306,6 +316,8 @@ def fit_multinomial_logistic(features: DataFrame, features_col: str, target_col:
             theta = theta - step
             if np.max(np.abs(step)) <= tol * max(1.0, float(np.max(np.abs(theta)))):
                 break
+        else:
+            raise RuntimeError(f"the fit did not converge in {max_iter} iterations")
         final = theta.reshape(classes, dim)
         return final[:, :width], final[:, width], iterations
     finally:

@@ -4,8 +4,9 @@ A model name is a folder under the registry root; each version is a numbered
 subfolder holding a saved ``PipelineModel``: ``<root>/<name>/<version>``.
 Registering claims the next free number with an atomic create-if-absent of a
 marker file, so two trainers never write the same version and an existing
-version is never overwritten. Paths go through the Hadoop file system API, so
-the root may be on HDFS, S3 or a local disk alike.
+version is never overwritten. A version counts once a second marker says that it was saved
+completely. Paths go through the Hadoop file system API, so the root may be on
+HDFS, S3 or a local disk alike.
 """
 
 from __future__ import annotations
@@ -13,15 +14,16 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from reviewlens.session import shared_dir
+from reviewlens.session import file_system
 
 REGISTRY_KEY = "spark.reviewlens.modelRegistry"
 _MAX_CLAIM_ATTEMPTS = 1000
 
 
 def default_root(spark: SparkSession) -> str:
-    """The session's registry root: ``spark.reviewlens.modelRegistry``, else under the shared folder."""
-    return spark.conf.get(REGISTRY_KEY, None) or f"{shared_dir(spark)}/model-registry"
+    """``spark.reviewlens.modelRegistry``, else a folder of the warehouse: the same in every application."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return spark.conf.get(REGISTRY_KEY, None) or f"{warehouse}/model-registry"
 
 
 class ModelRegistry:
@@ -30,23 +32,21 @@ class ModelRegistry:
         self.root = (root or default_root(spark)).rstrip("/")
 
     def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+        return file_system(self.spark, path)
 
     def path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/{int(version)}"
 
     def versions(self, name: str) -> list[int]:
-        """Saved versions of ``name``, ascending."""
+        """Completely saved versions of ``name``, ascending."""
         fs, p = self._fs_path(f"{self.root}/{name}")
         if not fs.exists(p):
             return []
         found = []
         for status in fs.listStatus(p):
             entry = status.getPath().getName()
-            if status.isDirectory() and entry.isdigit():
-                found.append(int(entry))
+            if entry.endswith(".saved"):
+                found.append(int(entry.removesuffix(".saved")))
         return sorted(found)
 
     def register(self, model: PipelineModel, name: str) -> int:
@@ -57,6 +57,7 @@ class ModelRegistry:
             fs.mkdirs(marker.getParent())
             if fs.createNewFile(marker):
                 model.write().save(self.path(name, version))
+                fs.createNewFile(self._fs_path(f"{self.root}/{name}/{version}.saved")[1])
                 return version
             version += 1
         raise RuntimeError(f"could not claim a version of {name!r} under {self.root}")

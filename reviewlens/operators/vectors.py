@@ -3,27 +3,19 @@
 A sparse vector column is opaque to SQL. These helpers expose it as two arrays,
 ``indices`` (ascending) and ``values``, keeping only non-zero entries, so that
 feature tables can be written to any format or compared with SQL results. The
-conversion stays in the JVM through the vector's JSON storage form.
+conversion stays in the JVM.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_STORAGE = T.StructType([
-    T.StructField("type", T.ByteType()),
-    T.StructField("size", T.IntegerType()),
-    T.StructField("indices", T.ArrayType(T.IntegerType())),
-    T.StructField("values", T.ArrayType(T.DoubleType())),
-])
 
 
 def vector_struct(col: str | Column) -> Column:
     """The vector's storage struct: ``type`` (0 sparse, 1 dense), ``size``, ``indices``, ``values``."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.from_json(F.to_json(F.struct(c.alias("v"))), T.StructType([T.StructField("v", _STORAGE)]))["v"]
+    return F.unwrap_udt(c)
 
 
 def with_vector_arrays(df: DataFrame, col: str, indices: str = "indices", values: str = "values") -> DataFrame:

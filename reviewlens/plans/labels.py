@@ -72,11 +72,11 @@ def _fresh_registry(spark: SparkSession) -> ModelRegistry:
 
 def train_classifier(spark: SparkSession, root: str) -> DataFrame:
     """A new version trained on staged ``labeled_reviews``, applied back to every staged row."""
-    staged = _staged(spark, root, tables.LABELED)
+    staged_path = scratch_path(spark, "staged-labeled")
+    _staged(spark, root, tables.LABELED).write.parquet(staged_path)
     registry = _fresh_registry(spark)
-    model = fit_classifier(staged)
-    registry.register(model, "review_labels")
-    return score(model, staged, keep=("id", "label"))
+    version = train(spark, staged_path, "review_labels", registry_root=registry.root)
+    return score(registry.load("review_labels", version), read_staged(spark, staged_path), keep=("id", "label"))
 
 
 def predict_labels(spark: SparkSession, root: str) -> DataFrame:

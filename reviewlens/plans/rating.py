@@ -7,14 +7,13 @@ line reads as an all-null row) but every input row is scored.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators.chains import rating_chain
 from reviewlens.operators.linear import coefficient_table
+from reviewlens.operators.newton import cached_for_passes
 from reviewlens.plans import tables
 from reviewlens.session import scratch_path
 from reviewlens.sources.files import write_csv
@@ -29,26 +28,22 @@ def with_target(rated: DataFrame) -> DataFrame:
     return rated.filter(overall.isNotNull() & ~F.isnan(overall))
 
 
-# Training rows per partition for the solver's passes (at most one partition per core).
-TRAIN_ROWS_PER_PARTITION = 50_000
-
-
 def fit_rating_model(rated: DataFrame, max_iter: int = 100) -> PipelineModel:
     """Fit features and least squares on the rows with a rating; fails clearly if there are none.
 
-    Each solver iteration is one pass over the training rows, paid per
-    partition; the rows are held in one partition per 50,000 (at most one per
-    core), so small inputs do not pay for idle partitions and large ones keep
-    their parallelism.
+    The text features are computed once, in parallel; the solver then goes over
+    the cached vectors.
     """
-    training = with_target(rated)
-    rows = training.count()
-    if rows == 0:
-        raise ValueError("no row has a rating (overall); nothing to train on")
-    cores = rated.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(cores, math.ceil(rows / TRAIN_ROWS_PER_PARTITION)))
-    training = tables.spread(training) if parts >= cores else training.coalesce(parts)
-    return rating_chain(max_iter=max_iter).fit(training)
+    *steps, regression = rating_chain(max_iter=max_iter).getStages()
+    columns = [regression.getFeaturesCol(), regression.getLabelCol()]
+    features = PipelineModel(steps).transform(tables.spread(with_target(rated))).select(columns)
+    cached, passes = cached_for_passes(features)
+    try:
+        if cached.isEmpty():
+            raise ValueError("no row has a rating (overall); nothing to train on")
+        return PipelineModel([*steps, regression.fit(passes)])
+    finally:
+        cached.unpersist()
 
 
 def save_model(model: PipelineModel, path: str) -> None:
@@ -68,7 +63,10 @@ def predict_ratings_job(spark: SparkSession, model_path: str, input_path: str, o
     Returns the scored rows.
     """
     model = PipelineModel.load(model_path)
-    scored = model.transform(tables.spread(read_unlabeled(spark, input_path)))
+    scored = model.transform(tables.spread(read_unlabeled(spark, input_path))).drop("words", "words_filtered", "word_vector", "norm_features")
+    path = scratch_path(spark, "ratings")
+    scored.write.parquet(path)
+    scored = spark.read.parquet(path)
     write_csv(scored, output_path, ["prediction"])
     return scored
 

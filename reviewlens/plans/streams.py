@@ -14,12 +14,16 @@ from reviewlens.plans.labels import fit_classifier
 from reviewlens.plans.rating import fit_rating_model
 from reviewlens.plans.staging import stage_reviews
 from reviewlens.operators.registry import ModelRegistry
-from reviewlens.session import scratch_path
+from reviewlens.session import is_folder, scratch_path
 from reviewlens.streaming.jobs import parquet_stream, score_labels_stream, score_ratings_stream
 
 
 def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
-    schema = spark.read.parquet(tables.table_path(root, name)).schema
+    """A table as a stream: all part files of its folder, or the single file that holds it."""
+    path = tables.table_path(root, name)
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        return parquet_stream(spark, path, schema)
     return parquet_stream(spark, root, schema, glob=f"{name}.parquet")
 
 

@@ -29,8 +29,13 @@ def spread(df: DataFrame) -> DataFrame:
     tokenizing and hashing after the scan would run on those few cores only.
     Such an input is spread round-robin over the session's default
     parallelism; an input that already scans as enough tasks (any large
-    table) is left alone, so big inputs pay no extra shuffle.
+    table) is left alone, so big inputs pay no extra shuffle. A table that
+    comes out of a shuffle is spread already; asking for its partitions would
+    run that shuffle.
     """
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    if any(step in plan for step in ("Repartition", "Aggregate", "Join", "Window", "Sort")):
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)

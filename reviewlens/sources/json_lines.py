@@ -17,9 +17,13 @@ from pyspark.sql import types as T
 from reviewlens import schemas
 
 
+#: Not JSON, though Spark accepts them unless told otherwise.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def read_json_lines(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
     """Permissive read of JSON Lines files (or folders) against ``schema``."""
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+    return spark.read.schema(schema).options(mode="PERMISSIVE", **STRICT).json(path)
 
 
 def read_rated(spark: SparkSession, path: str | list[str]) -> DataFrame:
