@@ -86,12 +86,18 @@ def shingle_set(texts: pd.Series) -> pd.Series:
 
 
 def _postings(classes: DataFrame) -> DataFrame:
-    """Each class with its prefix: the rarest of the coordinate-value pairs that it shares, with their frequencies."""
+    """Each class with its prefix: the rarest of the coordinate-value pairs that it shares.
+
+    Pairs that are in no other class's prefix are left out. ``n`` is the number of
+    classes in a pair's posting list.
+    """
     posts = classes.select("id", F.explode("posts").alias("post"))
     shared = posts.groupBy("post").agg(F.count("*").alias("n")).where("n > 1")
     by_class = posts.join(shared, "post").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "post"))).alias("own"))
     enough = by_class.where(F.size("own") >= LEAST_MATCHES)
-    return enough.select("id", F.slice("own", 1, F.size("own") - (LEAST_MATCHES - 1)).alias("prefix"))
+    prefixes = enough.select("id", F.explode(F.slice("own", 1, F.size("own") - (LEAST_MATCHES - 1))).alias("own")).select("id", "own.post")
+    lists = prefixes.groupBy("post").agg(F.count("*").alias("n")).where("n > 1")
+    return prefixes.join(lists, "post").groupBy("id").agg(F.collect_list(F.struct("n", "post")).alias("prefix"))
 
 
 def _in_lists(members: DataFrame) -> DataFrame:
