@@ -78,13 +78,14 @@ def delete_repeated_passages(docs: DataFrame, least_words: int = 50, identity: s
     that repeat both id and text count as one document and keep the same lines.
     """
     found = saved(repeated_lines(saved(line_windows(docs, identity, text, least_words), "line-windows")), "repeated-lines")
+    found = found.select(F.col("doc").alias("_doc"), F.col("lines").alias("_repeated"))
     keyed = docs.withColumn("_doc", _key(identity, text))
-    changed = keys_to_join(found.select("doc"))
-    joined = keyed.join(changed, F.col("_doc") == F.col("doc"), "left_semi").join(found, F.col("_doc") == F.col("doc"))
+    changed = keys_to_join(found.select("_doc"))
+    joined = keyed.join(changed, "_doc", "left_semi").join(found, "_doc")
     lines = F.split(text, "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "lines")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_repeated")
     shorter = F.array_join(F.transform(kept, lambda i: F.get("_split", i)), "\n")
-    cut = joined.withColumn("_split", lines).withColumns({text: shorter, "n_removed_lines": F.size("lines").cast("long")})
-    whole = keyed.join(changed, F.col("_doc") == F.col("doc"), "left_anti").withColumn("n_removed_lines", F.lit(0).cast("long"))
-    columns = [*docs.columns, "n_removed_lines"]
+    cut = joined.withColumn("_split", lines).withColumns({text: shorter, "n_removed_lines": F.size("_repeated").cast("long")})
+    whole = keyed.join(changed, "_doc", "left_anti").withColumn("n_removed_lines", F.lit(0).cast("long"))
+    columns = [*(c for c in docs.columns if c != "n_removed_lines"), "n_removed_lines"]
     return whole.select(columns).unionByName(cut.select(columns))

@@ -67,7 +67,7 @@ def source_sizes(docs: DataFrame, source: str = "source", size: str = "size") ->
 
 def _thresholds(docs: DataFrame, shares: list[Share], source: str, size: str, key: str) -> None:
     """Set each share's cut so that the documents below it come nearest to the part of the target left after whole repeats."""
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.select(source, size, key)
     open_at = {}
     for i, s in enumerate(shares):
         s.repeats = int(s.target // s.size) if s.size else 0
@@ -131,13 +131,14 @@ def plan_mix(
 def apply_mix(docs: DataFrame, shares: list[Share], source: str = "source", key: str = "key") -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies`` (times the mix takes the document) to every document.
 
-    The plan has one row per source and is joined by broadcast.
+    The plan has one row per source and is joined by broadcast. Existing columns
+    with the new names are replaced; a source that the plan lacks is not taken.
     """
     plan = docs.sparkSession.createDataFrame(
         [(s.source, s.size, s.target, s.repeats, s.cut) for s in shares],
         "_source string, source_size long, target double, _repeats int, _cut long",
     )
-    joined = docs.join(F.broadcast(plan), F.col(source).eqNullSafe(F.col("_source")), "left")
+    joined = docs.drop("source_size", "target").join(F.broadcast(plan), F.col(source).eqNullSafe(F.col("_source")), "left")
     copies = F.col("_repeats") + (F.col(key) < F.col("_cut")).cast("int")
     return joined.withColumn("copies", F.coalesce(copies, F.lit(0))).drop("_source", "_repeats", "_cut")
 

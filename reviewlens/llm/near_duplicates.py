@@ -29,6 +29,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from reviewlens._pickling import ship_by_value
@@ -70,7 +71,10 @@ def signature(found: np.ndarray) -> np.ndarray:
     return np.min([p.min(axis=0) for p in parts], axis=0)
 
 
-@pandas_udf("n_shingles long, same binary, posts array<long>")
+_DESCRIBED = T.StructType().add("n_shingles", T.LongType()).add("same", T.BinaryType()).add("posts", T.ArrayType(T.LongType()))
+
+
+@pandas_udf(_DESCRIBED)
 def describe(texts: pd.Series) -> pd.DataFrame:
     rows = []
     for text in texts:
@@ -80,7 +84,7 @@ def describe(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n_shingles", "same", "posts"])
 
 
-@pandas_udf("binary")
+@pandas_udf(T.BinaryType())
 def shingle_set(texts: pd.Series) -> pd.Series:
     return pd.Series([shingles(t).tobytes() for t in texts])
 

@@ -32,14 +32,6 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def fresh(df: DataFrame, name: str) -> str:
-    """``name``, or ``name`` with underscores added until no column of ``df`` has it."""
-    taken = {c.lower() for c in df.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
-
-
 #: A broadcast table of this many keys takes about 50 MB on each executor.
 BROADCAST_KEYS = 1_000_000
 
