@@ -1,8 +1,8 @@
 """Delete passages of whole lines that repeat across or within documents.
 
-A passage is a run of lines with at least ``least_words`` words. From each line
-on, the shortest such run is a window, and of each window the line with the
-least hash is its fingerprint. Equal passages contain equal windows and so have
+A passage is a run of lines with at least ``least_words`` words. The shortest
+such runs that begin or end with a line are its windows, and of each window the
+line with the least hash is its fingerprint. Equal passages contain equal windows and so have
 equal fingerprints, while two windows that overlap mostly share theirs: there
 are fewer fingerprints than lines.
 
@@ -15,7 +15,7 @@ remains in an earlier place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reviewlens.llm.tables import WORD, keys_to_join, saved
@@ -29,8 +29,9 @@ def _key(identity: str, text: str) -> Column:
 def line_windows(docs: DataFrame, identity: str, text: str, least_words: int) -> DataFrame:
     """Every window with its document, first and last line, fingerprint and hash.
 
-    Lines without a word are passed over. The end of a text, where fewer than
-    ``least_words`` words follow, has no windows.
+    Lines without a word are passed over. A line near the end of a passage, where
+    fewer than ``least_words`` words follow, belongs to the window that ends with
+    it. A text of fewer words has no windows.
     """
     lines = F.transform(F.split(text, "\n", -1), lambda x: F.struct(F.xxhash64(x).alias("hash"), F.regexp_count(x, F.lit(WORD)).alias("words")))
     each = (
@@ -43,18 +44,24 @@ def line_windows(docs: DataFrame, identity: str, text: str, least_words: int) ->
     )
     in_order = Window.partitionBy("doc").orderBy("line")
     before = F.coalesce(F.sum("words").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    # Lines that begin within the next least_words words: each has a word, so there are at most that many.
-    window = Window.partitionBy("doc").orderBy("before").rangeBetween(0, least_words - 1)
-    placed = each.withColumn("before", before)
-    return placed.select(
-        "id",
-        "doc",
-        F.col("line").alias("first"),
-        F.max("line").over(window).alias("last"),
-        F.sum("words").over(window).alias("words"),
-        F.min(F.struct("hash", "line")).over(window).alias("fingerprint"),
-        F.xxhash64(F.collect_list("hash").over(window)).alias("window"),
-    ).where(F.col("words") >= least_words)
+    # Lines that begin (or end) within least_words words: each has a word, so there are at most that many.
+    onwards = Window.partitionBy("doc").orderBy("before").rangeBetween(0, least_words - 1)
+    backwards = Window.partitionBy("doc").orderBy("through").rangeBetween(1 - least_words, 0)
+
+    def run_of_lines(over: WindowSpec) -> Column:
+        return F.struct(
+            F.min("line").over(over).alias("first"),
+            F.max("line").over(over).alias("last"),
+            F.sum("words").over(over).alias("words"),
+            F.min(F.struct("hash", "line")).over(over).alias("fingerprint"),
+            F.xxhash64(F.collect_list("hash").over(over)).alias("window"),
+        )
+
+    placed = each.withColumn("before", before).withColumn("through", F.col("before") + F.col("words"))
+    runs = placed.select("id", "doc", F.col("words").alias("own"), run_of_lines(onwards).alias("on"), run_of_lines(backwards).alias("back"))
+    # A run that is long enough without its last line only ends here; any other is also the shortest from its first line on.
+    ends_here = F.when(F.col("back.words") - F.col("own") >= least_words, F.col("back"))
+    return runs.select("id", "doc", F.explode(F.array("on", ends_here)).alias("run")).where(F.col("run.words") >= least_words).select("id", "doc", "run.*")
 
 
 def repeated_lines(windows: DataFrame) -> DataFrame:

@@ -140,6 +140,14 @@ def test_repeated_passages(spark, docs):
     assert line_duplicates.delete_repeated_passages(docs).count() == 11
 
 
+def test_repeated_passage_goes_up_to_its_last_line(spark):
+    """The short first and last lines of a passage go too, though no window of enough words begins or ends in between."""
+    passage = "\n".join(sentence(seed, n) for seed, n in ((30, 5), (31, 40), (32, 30), (33, 4), (34, 3)))
+    rows = [(1, f"{sentence(40, 9)}\n{passage}\n{sentence(41, 60)}"), (2, f"{sentence(42, 60)}\n{passage}\n{sentence(43, 7)}")]
+    got = dict(line_duplicates.delete_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "text").collect())
+    assert got == {1: rows[0][1], 2: f"{sentence(42, 60)}\n{sentence(43, 7)}"}
+
+
 def test_personal_data(spark, docs):
     text = "Ünï a.b@c.de.@x.yz, 10.0.0.256 10.0.0.25; 4111 1111 1111 1111 or +1 (555) 010-9999 password=9f8e7d6c5b4a3f2e"
     plain = [(i, f"see page {i} of volume 20{i:06d} and password=ab{i}cd99ef{i}aa77") for i in range(30)]
