@@ -63,7 +63,9 @@ class ModelRegistry:
         raise RuntimeError(f"could not claim a version of {name!r} under {self.root}")
 
     def load(self, name: str, version: int, spark: SparkSession | None = None) -> PipelineModel:
-        """Load a version; ``spark`` chooses the session the loaded model is bound to."""
+        """Load a completely saved version; ``spark`` chooses the session the loaded model is bound to."""
+        if int(version) not in self.versions(name):
+            raise ValueError(f"{name!r} has no saved version {version} under {self.root}")
         reader = PipelineModel.read()
         if spark is not None:
             reader = reader.session(spark)

@@ -8,8 +8,12 @@ Scoring loads a chosen version and needs only ``reviewText`` and ``summary``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators.chains import LABEL_WIDTH, label_chain
@@ -59,6 +63,59 @@ def predict(spark: SparkSession, staged_path: str, output_path: str, model_name:
     return write_csv_counted(scored, output_path, ["id", "prediction"])
 
 
+LEAST_PROBABILITY = 1e-15
+
+
+def cross_validate(staged: DataFrame, strengths: Sequence[float], folds: int = 5, parallelism: int = 4) -> list[tuple]:
+    """``(C, scored rows, log loss, accuracy)`` of the classifier for each C, in the given order.
+
+    Rows are held out by ``id`` modulo ``folds``; rows without an id or label are left out. The text
+    features are computed once into a table, and ``parallelism`` fits run at a time. A label that a
+    fit has not seen counts with a probability of ``LEAST_PROBABILITY``.
+    """
+    spark = staged.sparkSession
+    usable = staged.filter(F.col("id").isNotNull() & F.col("label").isNotNull())
+    path = scratch_path(spark, "fold-features")
+    fold = F.pmod(F.col("id"), F.lit(folds)).alias("fold")
+    label_features(tables.spread(usable), 5).select("label", fold, "features").write.parquet(path)
+    data = spark.read.parquet(path)
+
+    def held_out_scores(task: tuple[float, int]) -> Row:
+        C, part = task
+        test = data.filter(F.col("fold") == part)
+        model = LabelClassifier(C=C).fit(data.filter(F.col("fold") != part))
+        own = F.array_position(F.array(*map(F.lit, model.classes)), F.col("label")).cast("int")
+        probability = F.when(own > 0, F.get("probability", own - 1)).otherwise(0.0)
+        return model.with_probabilities(model.transform(test)).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.coalesce(F.sum(-F.log(F.greatest(probability, F.lit(LEAST_PROBABILITY)))), F.lit(0.0)).alias("loss"),
+            F.count_if(F.col("prediction") == F.col("label")).alias("right"),
+        ).first()
+
+    tasks = [(C, part) for C in strengths for part in range(folds)]
+    with ThreadPool(parallelism) as pool:
+        scores = pool.map(inheritable_thread_target(spark)(held_out_scores), tasks)
+    results = []
+    for i, C in enumerate(strengths):
+        own = scores[i * folds:(i + 1) * folds]
+        rows = sum(s["rows"] for s in own)
+        results.append((float(C), rows, sum(s["loss"] for s in own) / rows, sum(s["right"] for s in own) / rows))
+    return results
+
+
+def tune(spark: SparkSession, staged_path: str, model_name: str, strengths: Sequence[float],
+         registry_root: str | None = None) -> tuple[int, list[tuple]]:
+    """Entry point: choose C by cross-validation, then train and save the next version with it.
+
+    The lowest log loss wins, ties go to the smaller C. Returns the version and the results of
+    :func:`cross_validate`, each with whether it was chosen.
+    """
+    results = cross_validate(read_staged(spark, staged_path), strengths)
+    best = min(results, key=lambda r: (r[2], r[0]))[0]
+    version = train(spark, staged_path, model_name, C=best, registry_root=registry_root)
+    return version, [(*r, r[0] == best) for r in results]
+
+
 # ---- queries over the warehouse -------------------------------------------------------------
 
 
@@ -226,3 +283,11 @@ def label_model_calibration(spark: SparkSession, root: str, bins: int = CALIBRAT
         F.avg("p").alias("mean_probability"),
         F.avg((F.col("label") == F.lit(classifier.classes[1])).cast("double")).alias("positive_share"),
     )
+
+
+def tune_classifier(spark: SparkSession, root: str, strengths: Sequence[float] = (0.1, 1.0, 10.0)) -> DataFrame:
+    """Held-out log loss and accuracy for each regularization strength, and which one the saved version uses."""
+    staged_path = scratch_path(spark, "staged-labeled")
+    _staged(spark, root, tables.LABELED).write.parquet(staged_path)
+    _, results = tune(spark, staged_path, "review_labels", strengths, _fresh_registry(spark).root)
+    return spark.createDataFrame(results, "c double, scored_rows bigint, log_loss double, accuracy double, chosen boolean")

@@ -182,3 +182,18 @@ def rating_error_by_product(spark: SparkSession, root: str) -> DataFrame:
         F.avg("prediction").alias("mean_prediction"),
         F.avg(err).alias("mean_absolute_error"),
     )
+
+
+def reviewer_rating_bias(spark: SparkSession, root: str) -> DataFrame:
+    """Per reviewer, mean rating against the mean rating predicted from the text; above 0 the stars exceed the text.
+
+    The predictions come from the chain fitted on the whole table. A prolific reviewer is pre-summed in each task.
+    """
+    rated = with_target(_rated(spark, root))
+    scored = fit_rating_model(rated).transform(rated.filter(F.col("reviewerID").isNotNull()))
+    by_reviewer = scored.groupBy("reviewerID").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg("overall").alias("mean_rating"),
+        F.avg("prediction").alias("mean_prediction"),
+    )
+    return by_reviewer.withColumn("difference", F.col("mean_rating") - F.col("mean_prediction"))

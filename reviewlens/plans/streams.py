@@ -15,7 +15,9 @@ from reviewlens.plans.rating import fit_rating_model
 from reviewlens.plans.staging import stage_reviews
 from reviewlens.operators.registry import ModelRegistry
 from reviewlens.session import is_folder, scratch_path
-from reviewlens.streaming.jobs import parquet_stream, score_labels_stream, score_ratings_stream
+from reviewlens.streaming.jobs import (
+    parquet_stream, product_ratings_stream, read_product_ratings, score_labels_stream, score_ratings_stream,
+)
 
 
 def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -44,11 +46,23 @@ def stream_predict_labels(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def stream_predict_ratings(spark: SparkSession, root: str) -> DataFrame:
-    """Unrated reviews scored as a stream by one saved rating chain; output read back."""
+def _saved_rating_model(spark: SparkSession, root: str) -> PipelineModel:
     path = scratch_path(spark, "rating-model")
     fit_rating_model(tables.read_table(spark, root, tables.RATED, for_text=True)).write().save(path)
-    model = PipelineModel.load(path)
+    return PipelineModel.load(path)
+
+
+def stream_predict_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Unrated reviews scored as a stream by one saved rating chain; output read back."""
+    model = _saved_rating_model(spark, root)
     out, checkpoint = scratch_path(spark, "stream-ratings"), scratch_path(spark, "stream-ratings-checkpoint")
     run_to_completion(score_ratings_stream(table_stream(spark, root, tables.UNRATED), model, out, checkpoint))
     return spark.read.parquet(out)
+
+
+def stream_product_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly predicted rating of every product after all unrated reviews have arrived."""
+    model = _saved_rating_model(spark, root)
+    out, checkpoint = scratch_path(spark, "product-ratings"), scratch_path(spark, "product-ratings-checkpoint")
+    run_to_completion(product_ratings_stream(table_stream(spark, root, tables.UNRATED), model, out, checkpoint))
+    return read_product_ratings(spark, out)

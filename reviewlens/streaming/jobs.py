@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens import schemas
@@ -95,6 +96,35 @@ def stage_and_score_stream(spark: SparkSession, input_dir: str, model: PipelineM
             .start())
 
 
+def product_ratings_stream(records: DataFrame, model: PipelineModel, output_dir: str, checkpoint_dir: str,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Unrated review records (a stream) -> each product's monthly number of reviews and mean predicted rating.
+
+    Reviews count in their own UTC month however late they arrive, so the sums of all months stay in the
+    stream's state: one small row per product and month. Each batch writes the rows that it changed to
+    ``output_dir/batch_id=N``; :func:`read_product_ratings` shows the latest figures at any time.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("unixReviewTime") / 86400).cast("int"))
+    dated = records.filter(F.col("asin").isNotNull() & F.col("unixReviewTime").isNotNull())
+    monthly = model.transform(dated).groupBy("asin", F.trunc(day, "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("prediction").alias("mean_prediction"))
+
+    def write_changes(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
+
+    return (monthly.writeStream.outputMode("update")
+            .foreachBatch(write_changes)
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(**(trigger or {"availableNow": True}))
+            .start())
+
+
+def read_product_ratings(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The latest figures per product and month that :func:`product_ratings_stream` has written."""
+    figures = F.max_by(F.struct("reviews", "mean_prediction"), "batch_id")
+    return spark.read.parquet(output_dir).groupBy("asin", "month").agg(figures.alias("latest")).select("asin", "month", "latest.*")
+
+
 def read_batches(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
     """Read the per-batch folders written by :func:`stage_and_score_stream`."""
     return spark.read.parquet(folder).select(*columns)
