@@ -1,98 +1,177 @@
-"""Delete passages of whole lines that repeat across or within documents.
-
-A passage is a run of lines with at least ``least_words`` words. The shortest
-such runs that begin or end with a line are its windows, and of each window the
-line with the least hash is its fingerprint. Equal passages contain equal windows and so have
-equal fingerprints, while two windows that overlap mostly share theirs: there
-are fewer fingerprints than lines.
-
-Only fingerprints that occur at two or more places are followed up. Around
-these, matches are extended in both directions: every window that a fingerprint
-stands for is compared in full by its hash. The first occurrence of a window
-stays, and the lines of all later ones are deleted. What is deleted always
-remains in an earlier place.
+"""Delete passages of words that repeat across or within documents.
+
+A passage is a run of at least ``least_words`` words, wherever in a line it
+begins or ends; how its words are spaced and broken into lines doesn't matter.
+Its windows are the runs of exactly ``least_words`` words. Words whose hash is a
+multiple of ``SPACING`` are anchors, so equal windows have equal first anchors. Neighbouring windows with the same first anchor form a unit, with
+the short run of words at the anchor as its fingerprint. A window without an
+anchor is a unit by itself.
+
+Only fingerprints that occur at two or more places are followed up. Units with
+equal words are compared as a whole. Where the words around a fingerprint differ,
+every window is compared by its own hash, which finds where a match begins and
+ends. The first occurrence of a window stays, and the words of all later ones are
+deleted. What is deleted always remains in an earlier place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.tables import WORD, keys_to_join, saved
 
+SPACES = " \t\n\x0b\f\r"
+#: One in so many different words is an anchor; a power of two.
+SPACING = 8
+#: Words in the fingerprint of an anchor.
+FINGERPRINT_WORDS = 8
+
 
 def _key(identity: str, text: str) -> Column:
     """Identifies a document also where ids are missing or repeat with another text."""
     return F.xxhash64(F.col(identity), F.col(text))
 
 
-def line_windows(docs: DataFrame, identity: str, text: str, least_words: int) -> DataFrame:
-    """Every window with its document, first and last line, fingerprint and hash.
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once and not for every element that ``use`` goes through."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-    Lines without a word are passed over. A line near the end of a passage, where
-    fewer than ``least_words`` words follow, belongs to the window that ends with
-    it. A text of fewer words has no windows.
-    """
-    lines = F.transform(F.split(text, "\n", -1), lambda x: F.struct(F.xxhash64(x).alias("hash"), F.regexp_count(x, F.lit(WORD)).alias("words")))
-    each = (
-        docs.where(F.col(text).isNotNull())
-        .select(F.col(identity).cast("long").alias("id"), _key(identity, text).alias("doc"), lines.alias("lines"))
-        .select("id", "doc", F.posexplode("lines").alias("line", "at"))
-        .where("at.words > 0")
-        .select("id", "doc", "line", "at.hash", "at.words")
-        .dropDuplicates(["doc", "line"])
+
+def _words(text: str) -> Column:
+    return F.split(F.trim(F.col(text), F.lit(SPACES)), r"[\x20\x09-\x0D]+", -1)
+
+
+def _word_hashes(text: str) -> Column:
+    return F.transform(_words(text), lambda word: F.xxhash64(word))
+
+
+def _hash(words: Column, start: Column, length: Column) -> Column:
+    return F.xxhash64(F.slice(words, start + 1, length))
+
+
+def _units(words: Column, least_words: int) -> Column:
+    """All units of a text, given the hashes of its words: first and last word at which a window begins, fingerprint, and hash of all words."""
+    around = min(FINGERPRINT_WORDS, least_words)
+    none = F.array().cast("array<struct<first:int,last:int,at:int,length:int>>")
+
+    def run(first: Column, last: Column, at: Column, length: int) -> Column:
+        return F.struct(first.alias("first"), last.alias("last"), at.alias("at"), F.lit(length).alias("length"))
+
+    def between(anchors: Column) -> Column:
+        def windows(anchor: Column, i: Column) -> Column:
+            """Those that begin after the anchor before: first the ones that end too early for this anchor, then its own."""
+            start = F.when(i == 0, 0).otherwise(F.get(anchors, i - 1) + 1)
+            reached = anchor + around - least_words
+            end = F.size(words) - least_words
+            early, first, last = F.least(reached - 1, end), F.greatest(start, reached), F.least(anchor, end)
+            alone = F.when(start <= early, F.transform(F.sequence(start, early), lambda s: run(s, s, s, least_words))).otherwise(none)
+            return F.concat(alone, F.when(first <= last, F.array(run(first, last, anchor, around))).otherwise(none))
+
+        return F.flatten(F.transform(anchors, windows))
+
+    anchors = F.array_compact(F.transform(words, lambda word, i: F.when(word.bitwiseAND(SPACING - 1) == 0, i)))
+    return F.transform(
+        _once(F.array_append(anchors, F.size(words)), between),
+        lambda r: F.struct(
+            r["first"].alias("first"),
+            r["last"].alias("last"),
+            _hash(words, r["at"], r["length"]).alias("fingerprint"),
+            _hash(words, r["first"], r["last"] - r["first"] + least_words).alias("content"),
+        ),
     )
-    in_order = Window.partitionBy("doc").orderBy("line")
-    before = F.coalesce(F.sum("words").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    # Lines that begin (or end) within least_words words: each has a word, so there are at most that many.
-    onwards = Window.partitionBy("doc").orderBy("before").rangeBetween(0, least_words - 1)
-    backwards = Window.partitionBy("doc").orderBy("through").rangeBetween(1 - least_words, 0)
-
-    def run_of_lines(over: WindowSpec) -> Column:
-        return F.struct(
-            F.min("line").over(over).alias("first"),
-            F.max("line").over(over).alias("last"),
-            F.sum("words").over(over).alias("words"),
-            F.min(F.struct("hash", "line")).over(over).alias("fingerprint"),
-            F.xxhash64(F.collect_list("hash").over(over)).alias("window"),
-        )
-
-    placed = each.withColumn("before", before).withColumn("through", F.col("before") + F.col("words"))
-    runs = placed.select("id", "doc", F.col("words").alias("own"), run_of_lines(onwards).alias("on"), run_of_lines(backwards).alias("back"))
-    # A run that is long enough without its last line only ends here; any other is also the shortest from its first line on.
-    ends_here = F.when(F.col("back.words") - F.col("own") >= least_words, F.col("back"))
-    return runs.select("id", "doc", F.explode(F.array("on", ends_here)).alias("run")).where(F.col("run.words") >= least_words).select("id", "doc", "run.*")
-
-
-def repeated_lines(windows: DataFrame) -> DataFrame:
-    """Per document, the numbers of the lines that belong to a window seen before.
+
+
+def _place() -> Column:
+    return F.struct("id", "doc", "first", "last")
+
+
+def _later(places: DataFrame, origins: DataFrame, by: list[str]) -> DataFrame:
+    """Those of ``places`` that aren't the first with their key."""
+    return places.join(origins.where("n > 1").select(*by, "origin"), by).where(_place() != F.col("origin")).select("doc", "first", "last")
+
+
+def repeated_windows(docs: DataFrame, identity: str, text: str, least_words: int) -> DataFrame:
+    """Per document, the runs (first, last) of words at which a window begins that was seen before.
 
     Documents come in the order of their ids, those without an id first.
     """
-    places = windows.select(F.col("fingerprint.hash").alias("hash"), "doc", F.col("fingerprint.line").alias("line")).distinct()
-    shared = places.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    followed = windows.join(shared, F.col("fingerprint.hash") == F.col("hash"), "left_semi")
-    place = F.struct("id", "doc", "first")
-    origins = followed.groupBy("window").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1")
-    later = followed.join(origins, "window").where(place != F.col("origin"))
-    return later.select("doc", F.explode(F.sequence("first", "last")).alias("line")).groupBy("doc").agg(F.collect_set("line").alias("lines"))
+    texts = docs.where(F.col(text).isNotNull()).select(F.col(identity).cast("long").alias("id"), _key(identity, text).alias("doc"), text)
+    enough = lambda use: lambda words: F.when(F.size(words) >= least_words, use(words))
+    units = saved(texts.select("id", "doc", _once(_word_hashes(text), enough(lambda w: _units(w, least_words))).alias("units")), "passage-units")
+    each = units.select("id", "doc", F.explode("units").alias("unit")).select("id", "doc", "unit.*")
+    shared = units.select(F.explode("units.fingerprint").alias("fingerprint")).groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1")
+    followed = saved(each.join(shared, "fingerprint", "left_semi"), "shared-units")
+
+    first = F.min(_place()).alias("origin"), F.count("*").alias("n")
+    contents = saved(followed.groupBy("fingerprint", "content").agg(*first), "unit-contents")
+    whole = _later(followed, contents, ["fingerprint", "content"])
+
+    differing = contents.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1")
+    compared = contents.join(differing, "fingerprint", "left_semi").select("origin.*")
+    runs = saved(compared.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("runs")), "compared-units")
+    starts = F.flatten(F.transform("runs", lambda r: F.sequence(r["first"], r["last"])))
+    hashed = lambda words: F.transform(starts, lambda s: F.struct(s.alias("first"), s.alias("last"), _hash(words, s, F.lit(least_words)).alias("window")))
+    near = texts.join(keys_to_join(runs.select("doc")), "doc", "left_semi").join(runs, "doc")
+    windows = saved(near.select("id", "doc", F.explode(_once(_word_hashes(text), hashed)).alias("at")).select("id", "doc", "at.*"), "passage-windows")
+    single = _later(windows, windows.groupBy("window").agg(*first), ["window"])
+    return whole.unionByName(single).groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+
+
+def _without(text: str, runs: str, least_words: int) -> Column:
+    """The text without the words of all windows that begin in ``runs``.
+
+    Lines that lose all words go with their line break; other lines stay apart.
+    """
+    deleted = F.flatten(F.transform(runs, lambda r: F.sequence(r["first"], r["last"] + least_words - 1)))
+
+    def join(parts: Column) -> Column:
+        words, gaps, kept = parts["words"], parts["gaps"], parts["kept"]
+        end = F.size(words)
+
+        def gap(before: Column, at: Column) -> Column:
+            """What stands between two kept words (or the ends of the text) when those from ``before`` to ``at`` go."""
+            left, right = F.get(gaps, before), F.get(gaps, at)
+            broken = F.array_join(F.slice(gaps, before + 2, at - before - 1), "").contains("\n")
+            begins, ends = (before == 0) | left.contains("\n"), (at == end) | right.contains("\n")
+            return (
+                F.when(begins & ends & left.contains("\n"), F.concat(F.regexp_replace(left, r"\n[^\n]*\z", ""), right))
+                .when(begins & ends, F.regexp_replace(right, r"^[^\n]*\n?", ""))
+                .when(begins, left)
+                .when(ends, right)
+                .otherwise(F.when(broken, "\n").otherwise(right))
+            )
+
+        def piece(at: Column, i: Column) -> Column:
+            before = F.when(i == 0, 0).otherwise(F.get(kept, i - 1) + 1)
+            return F.concat(F.when(before == at, F.get(gaps, at)).otherwise(gap(before, at)), F.coalesce(F.get(words, at), F.lit("")))
+
+        return F.array_join(F.transform(kept, piece), "")
+
+    words = _words(text)
+    kept = F.array_except(F.sequence(F.lit(0), F.size(words)), deleted)
+    return _once(F.struct(words.alias("words"), F.split(text, WORD, -1).alias("gaps"), kept.alias("kept")), join)
+
+
+def _lines_with_words(text: str) -> Column:
+    return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D][^\n]*+")).cast("long")
 
 
 def delete_repeated_passages(docs: DataFrame, least_words: int = 50, identity: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with repeated passages removed from ``text`` and ``n_removed_lines`` added.
+    """``docs`` with repeated passages removed from ``text`` and ``n_removed_lines`` added, the lines that lost all their words.
 
-    Null texts stay null; a text of which every line repeats becomes empty. Rows
-    that repeat both id and text count as one document and keep the same lines.
+    Null texts stay null; a text of which every word repeats becomes empty. Rows
+    that repeat both id and text count as one document and keep the same words.
     """
-    found = saved(repeated_lines(saved(line_windows(docs, identity, text, least_words), "line-windows")), "repeated-lines")
-    found = found.select(F.col("doc").alias("_doc"), F.col("lines").alias("_repeated"))
+    found = saved(repeated_windows(docs, identity, text, least_words), "repeated-passages")
+    found = found.select(F.col("doc").alias("_doc"), F.col("runs").alias("_repeated"))
     keyed = docs.withColumn("_doc", _key(identity, text))
     changed = keys_to_join(found.select("_doc"))
     joined = keyed.join(changed, "_doc", "left_semi").join(found, "_doc")
-    lines = F.split(text, "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_repeated")
-    shorter = F.array_join(F.transform(kept, lambda i: F.get("_split", i)), "\n")
-    cut = joined.withColumn("_split", lines).withColumns({text: shorter, "n_removed_lines": F.size("_repeated").cast("long")})
+    cut = joined.withColumn("_lines", _lines_with_words(text)).withColumn(text, _without(text, "_repeated", least_words))
+    cut = cut.withColumn("n_removed_lines", F.col("_lines") - _lines_with_words(text))
     whole = keyed.join(changed, "_doc", "left_anti").withColumn("n_removed_lines", F.lit(0).cast("long"))
     columns = [*(c for c in docs.columns if c != "n_removed_lines"), "n_removed_lines"]
     return whole.select(columns).unionByName(cut.select(columns))

@@ -148,6 +148,39 @@ def test_repeated_passage_goes_up_to_its_last_line(spark):
     assert got == {1: rows[0][1], 2: f"{sentence(42, 60)}\n{sentence(43, 7)}"}
 
 
+def test_repeated_passages_may_begin_and_end_inside_lines(spark):
+    """Against brute force over all runs of words, with passages of every length around the least, broken into lines anew."""
+    chance = random.Random(9)
+    passages = [sentence(50 + i, n).split() for i, n in enumerate((11, 12, 13, 30, 80))] + [["same"] * 40]
+    rows = []
+    for i in range(60):
+        words = sentence(900 + i, 20).split()
+        for passage in chance.sample(passages, 2):
+            start = chance.randint(0, 3)
+            words += passage[start:] + sentence(1000 + 7 * i + start, chance.randint(0, 9)).split()
+        rows.append((i, "".join(w + chance.choice("    \n") for w in words)))
+    seen, expected = set(), {}
+    for i, text in rows:
+        words = text.split()
+        gone = set()
+        for at in range(len(words) - 11):
+            window = tuple(words[at : at + 12])
+            gone.update(range(at, at + 12) if window in seen else ())
+            seen.add(window)
+        expected[i] = [w for at, w in enumerate(words) if at not in gone]
+    got = line_duplicates.delete_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), least_words=12)
+    assert {r.doc_id: r.text.split() for r in got.collect()} == expected
+
+
+def test_text_around_a_repeated_passage_keeps_its_lines(spark):
+    a, b = sentence(60, 30), sentence(61, 30)
+    rows = [(1, f"{a} {b}"), (2, f"c {a} {b} d"), (3, f"e {a}\n{b} f"), (4, f"g\n{a}\n{b} h\n"), (5, f"i {a}\n{b}\nj"), (6, f"{a}\n{b}\n")]
+    got = line_duplicates.delete_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.text, r.n_removed_lines) for r in got.collect()} == {
+        1: (rows[0][1], 0), 2: ("c d", 0), 3: ("e\nf", 0), 4: ("g\nh\n", 1), 5: ("i\nj", 1), 6: ("", 2)
+    }
+
+
 def test_personal_data(spark, docs):
     text = "Ünï a.b@c.de.@x.yz, 10.0.0.256 10.0.0.25; 4111 1111 1111 1111 or +1 (555) 010-9999 password=9f8e7d6c5b4a3f2e"
     plain = [(i, f"see page {i} of volume 20{i:06d} and password=ab{i}cd99ef{i}aa77") for i in range(30)]
