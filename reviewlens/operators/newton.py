@@ -138,7 +138,7 @@ def _sum_payloads(batches):
         yield pd.DataFrame({"terms": [total.tobytes()]})
 
 
-def _tree_sum(partials: DataFrame, partitions: int) -> np.ndarray:
+def tree_sum(partials: DataFrame, partitions: int) -> np.ndarray:
     """Add the per-partition arrays in a tree of Arrow tasks; at most three reach the driver."""
     groups = partitions
     while groups > 3:
@@ -150,7 +150,7 @@ def _tree_sum(partials: DataFrame, partitions: int) -> np.ndarray:
 def _sum_terms(data: DataFrame, w: np.ndarray, width: int, partitions: int) -> tuple[float, np.ndarray, np.ndarray]:
     dim = width + 1
     partials = data.mapInPandas(lambda it: _partition_terms(it, w, width), "terms binary")
-    total = _tree_sum(partials, partitions)
+    total = tree_sum(partials, partitions)
     return float(total[0]), total[1:1 + dim], _unpack(total[1 + dim:], dim)
 
 
@@ -301,7 +301,7 @@ def fit_multinomial_logistic(features: DataFrame, features_col: str, target_col:
         for iterations in range(1, max_iter + 1):
             current = theta.reshape(classes, dim)
             result = passes.mapInPandas(lambda it: _multinomial_partition(it, current, width), "terms binary")
-            total = _tree_sum(result, parts)
+            total = tree_sum(result, parts)
             grad = C * total[1:1 + size] + penalty * theta
             blocks = total[1 + size:].reshape(len(pairs), -1)
             hess = np.zeros((size, size))

@@ -133,11 +133,11 @@ def test_probabilities_agree_with_classes(spark, tiny):
     assert sum(r.rows for r in calib) > 0 and all(0 <= r.bin < 10 for r in calib)
 
 
-def test_tree_sum_over_many_partitions(spark):
+def testtree_sum_over_many_partitions(spark):
     import numpy as np
     import pandas as pd
 
-    from reviewlens.operators.newton import _tree_sum
+    from reviewlens.operators.newton import tree_sum
 
     def payloads(batches):
         for pdf in batches:
@@ -145,5 +145,5 @@ def test_tree_sum_over_many_partitions(spark):
                 yield pd.DataFrame({"terms": [np.full(7, float(i)).tobytes()]})
 
     partials = spark.range(50).repartition(50).mapInPandas(payloads, "terms binary")
-    total = _tree_sum(partials, 50)
+    total = tree_sum(partials, 50)
     assert np.array_equal(total, np.full(7, float(sum(range(50)))))
