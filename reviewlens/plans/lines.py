@@ -31,7 +31,7 @@ def json_field_sql(name: str, dtype: str) -> str:
     integer = f"{kind} IN ('BIGINT', 'UBIGINT')"
     if dtype == "string":
         return (f"CASE WHEN {kind} = 'VARCHAR' THEN json_extract_string(line, {path}) "
-                f"WHEN {kind} IS NULL OR {kind} = 'NULL' THEN NULL ELSE CAST({raw} AS VARCHAR) END")
+                f"WHEN {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') THEN CAST({raw} AS VARCHAR) END")
     if dtype == "bigint":
         return f"CASE WHEN {integer} THEN TRY_CAST({raw} AS BIGINT) END"
     if dtype == "int":
@@ -39,9 +39,7 @@ def json_field_sql(name: str, dtype: str) -> str:
     if dtype == "boolean":
         return f"CASE WHEN {kind} = 'BOOLEAN' THEN CAST({raw} AS BOOLEAN) END"
     if dtype == "float":
-        return (f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(CAST({raw} AS DOUBLE) AS FLOAT) "
-                f"WHEN {kind} = 'VARCHAR' AND json_extract_string(line, {path}) IN ('NaN', 'Infinity', '-Infinity') "
-                f"THEN CAST(json_extract_string(line, {path}) AS FLOAT) END")
+        return f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(CAST({raw} AS DOUBLE) AS FLOAT) END"
     if dtype == "timestamp":
         return f"CASE WHEN {integer} THEN CAST(to_timestamp(TRY_CAST({raw} AS BIGINT)) AS TIMESTAMP) END"
     raise ValueError(dtype)

@@ -7,11 +7,9 @@ some schema field holds a non-null value the read would null (``label`` given
 ``1.0`` or ``"bad"``, ``id`` given a string), listing those fields. Absent
 keys, nulls, unknown keys and numbers in string fields are not failures.
 
-Each line is parsed twice in the JVM as the only element of an array, so that
-text after an object and arrays of objects don't pass as one object: once with
-every field as a string (which accepts any JSON value) and once with the
-declared types; a field that is present in the first and null in the
-second failed its type. Row-local, no shuffle.
+Each line is parsed twice in the JVM: once with every field as a string (which
+accepts any JSON value) and once as the read does; a field that is present in the
+first and null in the second failed its type. Row-local, no shuffle.
 """
 
 from __future__ import annotations
@@ -21,26 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.schemas import FEED_SCHEMAS
-from reviewlens.sources.json_lines import STRICT
-
-BLANK_PATTERN = r"^\s*$"
-
-
-def is_blank(line: Column) -> Column:
-    """Lines a JSON Lines read skips: empty or only white space."""
-    return line.rlike(BLANK_PATTERN)
+from reviewlens.sources.json_lines import is_blank, only_object, parsed_record, record_fields
 
 
 def _as_strings(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
 
 
-def _only_object(line: Column, schema: T.StructType) -> Column:
-    """The line's single JSON object, or null if it holds anything else."""
-    objects = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(schema), STRICT)
-    return F.when((F.size(objects) == 1) & F.ltrim(line).startswith("{"), F.get(objects, F.lit(0)))
-
-
 def _schema_groups() -> list[tuple[T.StructType, list[str]]]:
     groups: list[tuple[T.StructType, list[str]]] = []
     for feed, schema in FEED_SCHEMAS.items():
@@ -67,11 +52,12 @@ def classify_lines(lines: DataFrame, feed_col: str = "feed", line_col: str = "li
     for i, (schema, feeds) in enumerate(reversed(_schema_groups())):
         raw, typed = f"__raw_{i}", f"__typed_{i}"
         in_group = feed.isin(feeds)
-        df = (df.withColumn(raw, F.when(in_group, _only_object(line, _as_strings(schema))))
-              .withColumn(typed, F.when(in_group, _only_object(line, schema))))
+        df = (df.withColumn(raw, F.when(in_group, only_object(line, _as_strings(schema))))
+              .withColumn(typed, F.when(in_group, parsed_record(line, schema))))
+        fields = record_fields(line, F.col(typed), schema)
         names = sorted(f.name for f in schema)
         failed = F.filter(
-            F.array(*[F.when(F.col(raw)[n].isNotNull() & F.col(typed)[n].isNull(), F.lit(n)) for n in names]),
+            F.array(*[F.when(F.col(raw)[n].isNotNull() & fields[n].isNull(), F.lit(n)) for n in names]),
             lambda x: x.isNotNull())
         not_json = F.col(raw).isNull()
         reason = (F.when(in_group & not_json, F.lit("not_json"))

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens import schemas
 from reviewlens.plans.staging import stage_reviews
+from reviewlens.sources.json_lines import parse_lines
 
 MAX_FILES_PER_BATCH = 1000
 
@@ -39,9 +40,9 @@ def _start(df: DataFrame, output_dir: str, checkpoint_dir: str, trigger: dict |
 
 def json_stream(spark: SparkSession, input_dir: str, schema=schemas.LABELED,
                 max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
-    """Arriving JSON Lines files, read permissively against a declared schema."""
-    return (spark.readStream.schema(schema).option("mode", "PERMISSIVE")
-            .option("maxFilesPerTrigger", max_files).json(input_dir))
+    """Arriving JSON Lines files, read against a declared schema by the same rule as whole files."""
+    lines = spark.readStream.option("maxFilesPerTrigger", max_files).text(input_dir)
+    return parse_lines(lines, schema, "value")
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema, glob: str | None = None,

@@ -52,7 +52,7 @@ def test_upserts_do_not_depend_on_runs(spark, tmp_path):
     lines = [(i, line) for i, line in enumerate(x for part in DELIVERIES for x in part)]
     table = spark.createDataFrame(lines, "line_id long, line string")
     want = sorted(CURRENT, key=repr)
-    current = lambda state: sorted(map(tuple, spark.read.parquet(state).collect()), key=repr)
+    current = lambda state: sorted(map(tuple, upserts.read_state(spark, state.rpartition("/")[0], state).collect()), key=repr)
     assert current(upserts.upsert(spark, table, f"{tmp_path}/once")) == want
     in_parts = f"{tmp_path}/parts"
     for end in (4, 8, 8, 11):
@@ -63,6 +63,18 @@ def test_upserts_do_not_depend_on_runs(spark, tmp_path):
     assert upserts.upsert(spark, table, in_parts) == state
 
 
+def test_small_delivery_leaves_most_buckets_alone(spark, tmp_path):
+    lines = spark.range(2000).select(F.col("id").alias("line_id"), F.concat(F.lit('{"id": '), "id", F.lit(', "label": 0}')).alias("line"))
+    again = spark.createDataFrame([(2000, '{"id": 7, "label": 1}'), (2001, '{"id": 5000}'), (2002, "cut short")], lines.schema)
+    table = str(tmp_path)
+    first = {r.bucket: r.folder for r in spark.read.parquet(upserts.upsert(spark, lines, table, buckets=50)).collect()}
+    state = upserts.upsert(spark, lines.unionAll(again), table)
+    second = {r.bucket: r.folder for r in spark.read.parquet(state).collect()}
+    assert len(first) == 50 and sum(first.get(b) != folder for b, folder in second.items()) <= 3
+    rows = upserts.read_state(spark, table, state)
+    assert rows.count() == 2002 and rows.where("id = 7").first().label == 1
+
+
 def test_upserted_feed_has_the_last_line_of_each_id(spark, tiny):
     want = {}
     for r in spark.read.parquet(f"{tiny}/review_lines.parquet").where("feed = 'labeled'").orderBy("line_id").collect():

@@ -10,9 +10,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from reviewlens import schemas
+from reviewlens.plans import staging
 from reviewlens.sources.files import read_keyed_predictions, read_prediction_lines, write_csv, write_parquet
 from reviewlens.sources.json_lines import read_labeled
 from reviewlens.sources.quarantine import classify_lines
+from reviewlens.streaming.jobs import json_stream
 
 # Made-up feed lines covering each rule of the permissive read.
 LINES = [
@@ -143,3 +145,40 @@ def test_quarantine_matches_brute_force(spark, small):
             want[r.line_id] = reason
     assert got == want
     assert any(v[0] == "not_json" for v in got.values()) and any(v[0] == "wrong_type" for v in got.values())
+
+
+# Made-up lines that a lenient parser would take for something else, with the labeled record that each must give.
+ODD_LINES = {
+    '{"id": 5} and more': {},
+    '[{"id": 1}, {"id": 2}]': {},
+    '{"id": 1}, {"id": 2}': {},
+    "{'id': 5}": {},
+    "null": {},
+    '{"id": 1, "unixReviewTime": "2014"}': {"id": 1},
+    '{"id": 2, "unixReviewTime": 2014.0}': {"id": 2},
+    '{"id": 3, "vote": 1.50, "summary": true}': {"id": 3, "vote": "1.50", "summary": "true"},
+    '{"id": 4, "summary": {"a": 1}, "reviewText": [1]}': {"id": 4},
+    '{"id": 6, "summary": "{a}", "reviewText": "say \\"vote\\": 7, or"}': {"id": 6, "summary": "{a}", "reviewText": 'say "vote": 7, or'},
+    '{"id": 7, "style": {"id": 8, "vote": 9}}': {"id": 7},
+}
+
+
+def test_files_streams_and_quarantine_agree_on_odd_lines(spark, tmp_path):
+    folder = _write([*ODD_LINES, "", " "])
+    records = read_labeled(spark, folder)
+    want = sorted((tuple(row.get(c) for c in records.columns) for row in ODD_LINES.values()), key=repr)
+    assert sorted(map(tuple, records.collect()), key=repr) == want
+    stream = json_stream(spark, folder).writeStream.format("parquet").option("checkpointLocation", f"{tmp_path}/progress")
+    stream.trigger(availableNow=True).start(f"{tmp_path}/out").awaitTermination()
+    assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/out").collect()), key=repr) == want
+    lines = spark.createDataFrame([("labeled", line) for line in ODD_LINES], "feed string, line string")
+    reasons = [(r.reason, r.bad_fields) for r in classify_lines(lines).collect()]
+    wrong = [("wrong_type", ["unixReviewTime"])] * 2 + [(None, None), ("wrong_type", ["reviewText", "summary"])] + [(None, None)] * 2
+    assert reasons == [("not_json", [])] * 5 + wrong
+
+
+def test_staged_folder_keeps_its_types(spark, tiny):
+    staged = staging.parquet_scan_staged(spark, tiny)
+    assert staged.schema == schemas.STAGED
+    assert staged.exceptAll(staging.stage_reviews(spark.read.parquet(f"{tiny}/labeled_reviews.parquet"))).count() == 0
+    assert staged.count() == spark.read.parquet(f"{tiny}/labeled_reviews.parquet").count()
