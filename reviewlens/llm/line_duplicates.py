@@ -2,16 +2,17 @@
 
 A passage is a run of at least ``least_words`` words, wherever in a line it
 begins or ends; how its words are spaced and broken into lines doesn't matter.
-Its windows are the runs of exactly ``least_words`` words. Words whose hash is a
-multiple of ``SPACING`` are anchors, so equal windows have equal first anchors. Neighbouring windows with the same first anchor form a unit, with
-the short run of words at the anchor as its fingerprint. A window without an
-anchor is a unit by itself.
-
-Only fingerprints that occur at two or more places are followed up. Units with
-equal words are compared as a whole. Where the words around a fingerprint differ,
-every window is compared by its own hash, which finds where a match begins and
-ends. The first occurrence of a window stays, and the words of all later ones are
-deleted. What is deleted always remains in an earlier place.
+Its windows are the runs of exactly ``least_words`` words.
+
+Texts are winnowed: every window selects its word with the smallest hash, so equal
+windows select the same word, and the short run of words that begins there is their
+fingerprint. Neighbouring windows that select the same word form a unit.
+
+Only fingerprints that occur at two or more places are followed up. A match is
+extended from the fingerprint to both sides: first over all words of the unit, and
+where these differ window by window, which finds where it begins and ends. The
+first occurrence of a window stays, and the words of all later ones are deleted.
+What is deleted always remains in an earlier place.
 """
 
 from __future__ import annotations
@@ -24,10 +25,15 @@ from pyspark.sql import functions as F
 from reviewlens.llm.tables import WORD, keys_to_join, saved
 
 SPACES = " \t\n\x0b\f\r"
-#: One in so many different words is an anchor; a power of two.
-SPACING = 8
-#: Words in the fingerprint of an anchor.
+#: Words of a fingerprint.
 FINGERPRINT_WORDS = 8
+#: Windows select among words whose hash is a multiple of this power of two, if they have one.
+SPACING = 8
+#: A selected word is compared with so many others on either side. Past that a window may
+#: select two words, which costs time but misses nothing.
+NEIGHBOURS = 12
+#: Low bits of a candidate, which hold its place; its hash is above them.
+PLACE = (1 << 31) - 1
 
 
 def _key(identity: str, text: str) -> Column:
@@ -52,34 +58,55 @@ def _hash(words: Column, start: Column, length: Column) -> Column:
     return F.xxhash64(F.slice(words, start + 1, length))
 
 
+def _smaller(candidates: Column, value: Column, i: Column, step: int) -> Column:
+    """The place of the nearest candidate with a smaller value before (step -1) or after (1) number ``i``; null if none is near."""
+    near = None
+    for k in range(1, NEIGHBOURS + 1):
+        other = F.get(candidates, i + step * k)
+        near = F.when(other < value, other) if near is None else near.when(other < value, other)
+    return near.bitwiseAND(PLACE).cast("int")
+
+
 def _units(words: Column, least_words: int) -> Column:
     """All units of a text, given the hashes of its words: first and last word at which a window begins, fingerprint, and hash of all words."""
     around = min(FINGERPRINT_WORDS, least_words)
-    none = F.array().cast("array<struct<first:int,last:int,at:int,length:int>>")
+    reach, end = least_words - around, F.size(words) - least_words
 
     def run(first: Column, last: Column, at: Column, length: int) -> Column:
         return F.struct(first.alias("first"), last.alias("last"), at.alias("at"), F.lit(length).alias("length"))
 
-    def between(anchors: Column) -> Column:
-        def windows(anchor: Column, i: Column) -> Column:
-            """Those that begin after the anchor before: first the ones that end too early for this anchor, then its own."""
-            start = F.when(i == 0, 0).otherwise(F.get(anchors, i - 1) + 1)
-            reached = anchor + around - least_words
-            end = F.size(words) - least_words
-            early, first, last = F.least(reached - 1, end), F.greatest(start, reached), F.least(anchor, end)
-            alone = F.when(start <= early, F.transform(F.sequence(start, early), lambda s: run(s, s, s, least_words))).otherwise(none)
-            return F.concat(alone, F.when(first <= last, F.array(run(first, last, anchor, around))).otherwise(none))
+    def selected(candidates: Column) -> Column:
+        def windows(value: Column, i: Column) -> Column:
+            at = value.bitwiseAND(PLACE).cast("int")
+            first = F.greatest(at - reach, _smaller(candidates, value, i, -1) + 1, F.lit(0))
+            last = F.least(at, _smaller(candidates, value, i, 1) - reach - 1, end)
+            return run(first, last, at, around)
+
+        return F.filter(F.transform(candidates, windows), lambda r: r["first"] <= r["last"])
 
-        return F.flatten(F.transform(anchors, windows))
+    def without_candidate(candidates: Column) -> Column:
+        """Windows between two distant candidates are units by themselves."""
 
-    anchors = F.array_compact(F.transform(words, lambda word, i: F.when(word.bitwiseAND(SPACING - 1) == 0, i)))
+        def windows(value: Column, i: Column) -> Column:
+            start = F.when(i == 0, 0).otherwise(F.get(candidates, i - 1).bitwiseAND(PLACE).cast("int") + 1)
+            last = F.least(value.bitwiseAND(PLACE).cast("int") - reach - 1, end)
+            return F.when(start <= last, F.transform(F.sequence(start, last), lambda s: run(s, s, s, least_words)))
+
+        beyond = (F.size(words) + least_words).cast("long")
+        return F.flatten(F.array_compact(_once(F.array_append(candidates, beyond), lambda c: F.transform(c, windows))))
+
+    value = lambda word, i: F.shiftleft(F.shiftrightunsigned(word, 33), 31).bitwiseOR(i.cast("long"))
+    candidates = F.array_compact(F.transform(words, lambda word, i: F.when(word.bitwiseAND(SPACING - 1) == 0, value(word, i))))
+    found = _once(candidates, lambda c: F.concat(selected(c), without_candidate(c)))
+    marked = F.transform(found, lambda r: F.struct(r["first"].alias("first"), r["last"].alias("last"), r["length"].alias("length"), _hash(words, r["at"], r["length"]).alias("fingerprint")))
+    alone = lambda r: r["length"] == least_words
     return F.transform(
-        _once(F.array_append(anchors, F.size(words)), between),
+        marked,
         lambda r: F.struct(
             r["first"].alias("first"),
             r["last"].alias("last"),
-            _hash(words, r["at"], r["length"]).alias("fingerprint"),
-            _hash(words, r["first"], r["last"] - r["first"] + least_words).alias("content"),
+            r["fingerprint"].alias("fingerprint"),
+            F.when(alone(r), r["fingerprint"]).otherwise(_hash(words, r["first"], r["last"] - r["first"] + least_words)).alias("content"),
         ),
     )
 
@@ -120,21 +147,34 @@ def repeated_windows(docs: DataFrame, identity: str, text: str, least_words: int
     return whole.unionByName(single).groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
 
+def _kept(runs: str, least_words: int, size: Column) -> Column:
+    """The stretches (first word, word after the last) that no window beginning in ``runs`` covers; the last one ends behind the text."""
+    stretch = lambda first, after: F.struct(first.alias("first"), after.alias("after"))
+    none = F.array().cast("array<struct<first:int,after:int>>")
+
+    def add(done: Column, run: Column) -> Column:
+        found = F.when(run["first"] > done["end"], F.array_append(done["kept"], stretch(done["end"], run["first"]))).otherwise(done["kept"])
+        return F.struct(F.greatest(done["end"], run["last"] + least_words).alias("end"), found.alias("kept"))
+
+    last = lambda done: F.array_append(done["kept"], stretch(done["end"], size + 1))
+    return F.reduce(F.array_sort(runs), F.struct(F.lit(0).alias("end"), none.alias("kept")), add, last)
+
+
 def _without(text: str, runs: str, least_words: int) -> Column:
     """The text without the words of all windows that begin in ``runs``.
 
     Lines that lose all words go with their line break; other lines stay apart.
     """
-    deleted = F.flatten(F.transform(runs, lambda r: F.sequence(r["first"], r["last"] + least_words - 1)))
 
     def join(parts: Column) -> Column:
-        words, gaps, kept = parts["words"], parts["gaps"], parts["kept"]
-        end = F.size(words)
+        tokens, kept = parts["tokens"], parts["kept"]
+        end = F.size(tokens) - 1
+        space = lambda at: F.regexp_extract(F.get(tokens, at), r"^[\x20\x09-\x0D]*", 0)
 
         def gap(before: Column, at: Column) -> Column:
             """What stands between two kept words (or the ends of the text) when those from ``before`` to ``at`` go."""
-            left, right = F.get(gaps, before), F.get(gaps, at)
-            broken = F.array_join(F.slice(gaps, before + 2, at - before - 1), "").contains("\n")
+            left, right = space(before), space(at)
+            broken = F.array_join(F.slice(tokens, before + 2, at - before - 1), "").contains("\n")
             begins, ends = (before == 0) | left.contains("\n"), (at == end) | right.contains("\n")
             return (
                 F.when(begins & ends & left.contains("\n"), F.concat(F.regexp_replace(left, r"\n[^\n]*\z", ""), right))
@@ -144,15 +184,19 @@ def _without(text: str, runs: str, least_words: int) -> Column:
                 .otherwise(F.when(broken, "\n").otherwise(right))
             )
 
-        def piece(at: Column, i: Column) -> Column:
-            before = F.when(i == 0, 0).otherwise(F.get(kept, i - 1) + 1)
-            return F.concat(F.when(before == at, F.get(gaps, at)).otherwise(gap(before, at)), F.coalesce(F.get(words, at), F.lit("")))
+        def piece(stretch: Column, i: Column) -> Column:
+            at, before = stretch["first"], F.when(i == 0, 0).otherwise(F.get(kept, i - 1)["after"])
+            word = F.ltrim(F.get(tokens, at), F.lit(SPACES))
+            rest = F.array_join(F.slice(tokens, at + 2, stretch["after"] - at - 1), "")
+            return F.concat(F.when(before == at, space(at)).otherwise(gap(before, at)), word, rest)
 
         return F.array_join(F.transform(kept, piece), "")
 
-    words = _words(text)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(words)), deleted)
-    return _once(F.struct(words.alias("words"), F.split(text, WORD, -1).alias("gaps"), kept.alias("kept")), join)
+    # Each word with the space before it, and at the end what follows the last word.
+    tokens = F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])", -1)
+    tokens = F.when(F.rtrim(F.col(text), F.lit(SPACES)) == F.col(text), F.array_append(tokens, F.lit(""))).otherwise(tokens)
+    whole = _once(tokens, lambda t: F.struct(t.alias("tokens"), _kept(runs, least_words, F.size(t) - 1).alias("kept")))
+    return _once(whole, join)
 
 
 def _lines_with_words(text: str) -> Column:
