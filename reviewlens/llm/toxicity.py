@@ -1,7 +1,7 @@
 """Score texts for toxicity by how well two compression dictionaries explain them.
 
 A zstandard dictionary holds text that a compressor may refer to. One dictionary
-is made of ordinary text, the other also holds passages that set toxic documents
+is made of ordinary words, the other also holds word stems that set toxic documents
 apart. Each word of a text, as a window with a fixed ending, is compressed with
 both; toxic wording comes out shorter with the toxic dictionary, also when it is
 inflected or part of a compound, because a shared stem is enough. A document's
@@ -10,6 +10,7 @@ calibrated number of bytes.
 """
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import astuple, dataclass
@@ -30,14 +31,16 @@ LETTERS = re.compile(r"[^\W\d_]+")
 #: Ends every window and both dictionaries: zstandard looks for no match in the last bytes of its input.
 ENDING = b" and that is where this window of the text ends "
 #: Bytes of ordinary text in the dictionaries.
-ORDINARY_BYTES = 6000
-#: A passage sets toxic text apart if it is this many times as frequent there.
+ORDINARY_BYTES = 12_000
+#: A stem sets toxic text apart if it is this many times as frequent there,
 CONTRAST = 20.0
+#: and if so many standard deviations lie between that and chance.
+CERTAINTY = 6.0
 SHORTEST_STEM = 4
-#: ... and in this share of toxic documents at least, so that a few copies of one document don't decide.
-SPREAD = 0.03
+#: So many letters of a word are each followed by a check character.
+CHECKED = 8
 #: Gains in bytes among which the calibration chooses.
-GAINS = (1, 2, 3, 4, 5)
+GAINS = tuple(range(1, 13))
 #: Words whose gain a task remembers; beyond that it starts anew.
 MEMORY = 400_000
 
@@ -60,40 +63,55 @@ def word_documents(sample: DataFrame, text: str, label: str, most: int) -> DataF
 
 
 def toxic_stems(counts: list[tuple[str, int, int]], n_toxic: int, n_ordinary: int) -> list[str]:
-    """Word beginnings that are far more frequent in toxic documents, each as long as most of its words agree."""
+    """Word beginnings that are far more frequent in toxic documents than chance allows.
+
+    The shortest beginning that qualifies stands for its longer ones, and grows
+    while nearly all of its toxic words agree. Where a short one doesn't qualify,
+    the longer ones are judged by themselves.
+    """
     toxic, ordinary = Counter(), Counter()
     for word, t, o in counts:
         for end in range(SHORTEST_STEM, len(word) + 2):
             stem = f"{word} "[:end]
             toxic[stem] += t
             ordinary[stem] += o
-    least = max(8, SPREAD * n_toxic)
-    rate = lambda s: (toxic[s] / (n_toxic + 1)) / ((ordinary[s] + 0.5) / (n_ordinary + 1))
-    apart = sorted((s for s, n in toxic.items() if n >= least and rate(s) >= CONTRAST), key=lambda s: (len(s), s))
-    chosen: list[str] = []
-    for s in apart:
-        if any(s[:n] in chosen for n in range(SHORTEST_STEM, len(s))):
-            continue
-        chosen.append(s)
+    share = n_toxic / max(1, n_toxic + n_ordinary)
+
+    def apart(stem: str) -> bool:
+        chance = share * (toxic[stem] + ordinary[stem])
+        often = toxic[stem] / (n_toxic + 1) >= CONTRAST * (ordinary[stem] + 0.5) / (n_ordinary + 1)
+        return often and toxic[stem] - chance >= CERTAINTY * chance**0.5
+
     longer: dict[str, list[str]] = {}
-    for s in toxic:
-        longer.setdefault(s[:-1], []).append(s)
-    grown = []
-    for s in chosen:
-        while (more := max(longer.get(s, ()), key=toxic.get, default=None)) and toxic[more] > 0.6 * toxic[s]:
-            s = more
-        # A match may also lie inside a word, so a stem must be rare there too.
-        inside = sum(o for word, _, o in counts if s.rstrip() in word)
-        if toxic[s] / (n_toxic + 1) >= CONTRAST * inside / (n_ordinary + 1):
-            grown.append(s.rstrip())
-    return sorted(set(grown), key=lambda s: (toxic[s], s))
+    for stem in toxic:
+        longer.setdefault(stem[:-1], []).append(stem)
+    chosen: set[str] = set()
+    for stem in sorted(filter(apart, toxic), key=lambda s: (len(s), s)):
+        if not any(stem[:n] in chosen for n in range(SHORTEST_STEM, len(stem))):
+            chosen.add(stem)
+    grown = set()
+    for stem in chosen:
+        while (more := max(longer.get(stem, ()), key=toxic.get, default=None)) and toxic[more] > 0.9 * toxic[stem]:
+            stem = more
+        grown.add(stem.rstrip())
+    return sorted(grown, key=lambda s: (toxic[s], s))
+
+
+def spelled(word: str) -> str:
+    """A word as it stands in dictionaries and windows.
+
+    Each of its first letters is followed by a check character of all letters up
+    to it, so that a stem matches only words that begin with it.
+    """
+    checked = (letter + chr(33 + zlib.crc32(word[: i + 1].encode("utf-8", "replace")) % 90) for i, letter in enumerate(word[:CHECKED]))
+    return f" {''.join(checked)}{word[CHECKED:]}"
 
 
 def make_dictionaries(counts: list[tuple[str, int, int]], n_toxic: int, n_ordinary: int) -> ToxicityModel:
     """Ordinary text is the most widespread words of ordinary documents; the toxic dictionary adds the toxic stems."""
     common = sorted(counts, key=lambda c: (c[2], c[0]))
-    ordinary = b" ".join(w.encode() for w, _, o in common if o)[-ORDINARY_BYTES:]
-    stems = "".join(f" {s}" for s in toxic_stems(counts, n_toxic, n_ordinary)).encode()
+    ordinary = "".join(spelled(w) for w, _, o in common if o).encode()[-ORDINARY_BYTES:]
+    stems = "".join(map(spelled, toxic_stems(counts, n_toxic, n_ordinary))).encode()
     return ToxicityModel(ordinary + ENDING, ordinary + stems + ENDING)
 
 
@@ -128,7 +146,7 @@ class Gains:
         if gain is None:
             if len(self.known) >= MEMORY:
                 self.known.clear()
-            window = b" " + word.encode("utf-8", "replace") + ENDING
+            window = spelled(word).encode("utf-8", "replace") + ENDING
             gain = self.known[word] = len(self.ordinary.compress(window)) - len(self.toxic.compress(window))
         return gain
 
