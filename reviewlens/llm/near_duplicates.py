@@ -13,12 +13,15 @@ their sets have a Jaccard similarity of at least 0.75. The steps:
    of each other's rarest pairs, so a class stays posted under its rarest pairs
    only (its prefix). Pairs that a common passage spreads over many documents
    rank last and hardly ever form a posting list.
-4. Within a posting list, collisions are counted over whole signatures, and what
-   reaches the threshold is confirmed on the full shingle sets. Pairs that are
-   already connected are skipped, so a list gives fewer links than it has
-   members, however similar these are. Long lists are compared block by block
-   in separate tasks.
-5. Links are joined to components.
+4. Every member of a posting list is compared with one representative of the list,
+   on full shingle sets. This links a group of near copies in about as many steps
+   as it has members.
+5. Of the lists whose members are still in several components, the largest
+   component stays in place, and the other members are compared with it and with
+   each other. Collisions are counted over whole signatures, and what reaches the
+   threshold is confirmed on the full sets. Long lists are cut into blocks, which
+   all meet the members from outside the largest component.
+6. Links are joined to components.
 """
 
 from collections.abc import Iterator
@@ -43,7 +46,7 @@ SHINGLE = 5
 SIMILAR = 75
 COORDINATES = 32
 LEAST_MATCHES = 14
-#: Members of a posting list that one task compares with each other.
+#: Members of a posting list that a task holds at once, apart from those that all blocks meet.
 BLOCK = 2000
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -98,55 +101,65 @@ def _postings(classes: DataFrame) -> DataFrame:
     return enough.select("id", F.slice("own", 1, F.size("own") - (LEAST_MATCHES - 1)).alias("prefix"))
 
 
-def _in_lists(members: DataFrame) -> DataFrame:
-    """One row for each member of a posting list, once per pair of blocks that its block takes part in."""
-    listed = members.withColumn("in_list", F.explode("prefix")).withColumn("blocks", F.ceil(F.col("in_list.n") / BLOCK).cast("int"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    met = listed.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return met.select(
-        F.col("in_list.post").alias("post"),
-        F.least("block", "other").alias("low"),
-        F.greatest("block", "other").alias("high"),
-        "block",
-        "id",
-        "posts",
-        F.transform("prefix", lambda p: p["post"]).alias("prefix"),
-        "set",
-    )
+def _similar(a: bytes, b: bytes) -> bool:
+    """Whether two sorted shingle sets reach the similarity."""
+    first, second = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    common = len(np.intersect1d(first, second, assume_unique=True))
+    return 100 * common >= SIMILAR * (len(first) + len(second) - common)
+
+
+@pandas_udf(T.BooleanType())
+def similar(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series([_similar(x, y) for x, y in zip(a, b)], dtype=bool)
 
 
-def _links_in_list(post: int, across: bool, rows: list) -> Iterator[tuple[int, int]]:
+def _links_to_representatives(members: DataFrame) -> DataFrame:
+    """Links between the members of each posting list and the one with the least id."""
+    posted = members.select("id", F.explode("prefix.post").alias("post"))
+    least = posted.groupBy("post").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
+    pairs = posted.join(least, "post").where("id != b").select(F.col("id").alias("a"), "b").distinct()
+    sets = members.select("id", "set", F.octet_length("set").alias("size"))
+    of = lambda name: sets.select(F.col("id").alias(name), F.col("set").alias(f"set_{name}"), F.col("size").alias(f"size_{name}"))
+    both = pairs.join(of("a"), "a").join(of("b"), "b")
+    close = 100 * F.least("size_a", "size_b") >= SIMILAR * F.greatest("size_a", "size_b")
+    return both.where(close & similar("set_a", "set_b")).select("a", "b")
+
+
+def _in_lists(members: DataFrame) -> DataFrame:
+    """The members of each posting list that has several components, those outside the largest one (guests) in every block."""
+    listed = members.withColumn("post", F.explode("prefix.post"))
+    sizes = listed.groupBy("post", "root").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("post").agg(F.max_by("root", "n").alias("largest"), F.sum("n").alias("n"), F.count("*").alias("roots"))
+    open_lists = listed.join(largest.where("roots > 1").drop("roots"), "post")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    guest = F.col("root") != F.col("largest")
+    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    placed = F.when(guest, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))
+    met = open_lists.select("post", F.explode(placed).alias("block"), own.alias("own"), guest.alias("guest"), "id", "root", "posts", "prefix", "set")
+    return met.select("post", "block", (F.col("guest") & (F.col("own") != F.col("block"))).alias("visits"), "id", "root", "posts", F.col("prefix.post").alias("prefix"), "set")
+
+
+def _links_in_list(post: int, rows: list) -> Iterator[tuple[int, int]]:
     """Links that connect the members of one list as far as their similarity allows."""
     ids = [r.id for r in rows]
-    blocks = np.array([r.block for r in rows])
+    visits = np.array([r.visits for r in rows])
     posts = np.stack([r.posts for r in rows])
     posted = np.stack([np.isin(r.posts, r.prefix) for r in rows])
     here = int(np.flatnonzero(posts[0] == post)[0])
-    sets = [None] * len(rows)
     sizes = np.array([len(r.set) // 8 for r in rows])
-    group = np.arange(len(rows))
-
-    def members(i: int) -> frozenset:
-        if sets[i] is None:
-            sets[i] = frozenset(np.frombuffer(rows[i].set, np.uint64).tolist())
-        return sets[i]
+    group = pd.factorize(np.array([r.root for r in rows]))[0]
 
     for i in range(len(rows) - 1):
-        after = slice(i + 1, None)
+        # Visitors meet each other in the blocks where one of them is at home.
+        after = i + 1 + np.flatnonzero((group[i + 1 :] != group[i]) & ~(visits[i + 1 :] & visits[i]))
         agree = posts[after] == posts[i]
         matches = agree.sum(axis=1)
-        near = (matches >= LEAST_MATCHES) & (group[after] != group[i])
+        near = matches >= LEAST_MATCHES
         near &= 100 * np.minimum(sizes[after], sizes[i]) >= SIMILAR * np.maximum(sizes[after], sizes[i])
         # A pair that shares several lists is compared in the one with the lowest coordinate.
         near &= ~(agree[:, :here] & posted[after, :here] & posted[i, :here]).any(axis=1)
-        if across:
-            near &= blocks[after] != blocks[i]
-        found = np.flatnonzero(near)
-        for j in (found[np.argsort(-matches[found], kind="stable")] + i + 1).tolist():
-            if group[i] == group[j]:
-                continue
-            common = len(members(i) & members(j))
-            if 100 * common >= SIMILAR * (sizes[i] + sizes[j] - common):
+        for j in after[near][np.argsort(-matches[near], kind="stable")].tolist():
+            if group[i] != group[j] and _similar(rows[i].set, rows[j].set):
                 group[group == group[j]] = group[i]
                 yield max(ids[i], ids[j]), min(ids[i], ids[j])
 
@@ -154,10 +167,10 @@ def _links_in_list(post: int, across: bool, rows: list) -> Iterator[tuple[int, i
 def _links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Go through rows sorted by list."""
     rows = (row for batch in batches for row in batch.itertuples(index=False))
-    for (post, low, high), members in groupby(rows, key=lambda r: (r.post, r.low, r.high)):
+    for (post, _), members in groupby(rows, key=lambda r: (r.post, r.block)):
         listed = list(members)
         if len(listed) > 1:
-            found = list(_links_in_list(post, low != high, listed))
+            found = list(_links_in_list(post, listed))
             if found:
                 yield pd.DataFrame(found, columns=["a", "b"])
 
@@ -180,9 +193,12 @@ def group_near_duplicates(docs: DataFrame, identity: str = "doc_id", text: str =
         "postings",
     )
     sets = source.join(keys_to_join(postings.select("id")), "id").select("id", shingle_set("text").alias("set"))
-    members = postings.join(described.select("id", "posts").dropDuplicates(["id"]), "id").join(sets, "id")
-    lists = _in_lists(members).repartition("post", "low", "high").sortWithinPartitions("post", "low", "high", "id")
-    links = saved(lists.mapInPandas(_links, "a long, b long"), "links")
+    members = saved(postings.join(described.select("id", "posts").dropDuplicates(["id"]), "id").join(sets, "id"), "members")
+    first_links = saved(_links_to_representatives(members), "first-links")
+    roots = least_members(first_links).select(F.col("a").alias("id"), "b")
+    rooted = members.join(roots, "id", "left").withColumn("root", F.coalesce("b", "id")).drop("b")
+    lists = _in_lists(rooted).repartition("post", "block").sortWithinPartitions("post", "block", "id")
+    links = saved(first_links.unionByName(lists.mapInPandas(_links, "a long, b long")), "links")
     least = least_members(links)
     by_class = firsts.join(least.select(F.col("a").alias("first"), "b"), "first", "left").select("id", F.coalesce("b", "first").alias("least"))
     grouped = described.select("id", "n_shingles").join(by_class.dropDuplicates(["id"]), "id", "left")
