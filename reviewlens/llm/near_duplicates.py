@@ -13,10 +13,10 @@ their sets have a Jaccard similarity of at least 0.75. The steps:
    of each other's rarest pairs, so a class stays posted under its rarest pairs
    only (its prefix). Pairs that a common passage spreads over many documents
    rank last and hardly ever form a posting list.
-4. Every member of a posting list is compared with one representative of the list,
-   on full shingle sets. This links a group of near copies in about as many steps
-   as it has members.
-5. Of the lists whose members are still in several components, the largest
+4. Every member of a long posting list is compared with one representative of the
+   list, on full shingle sets. This links a large group of near copies in about as
+   many steps as it has members.
+5. Lists whose members are all in one component are done. In the others, the largest
    component stays in place, and the other members are compared with it and with
    each other. Collisions are counted over whole signatures, and what reaches the
    threshold is confirmed on the full sets. Long lists are cut into blocks, which
@@ -113,30 +113,33 @@ def similar(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([_similar(x, y) for x, y in zip(a, b)], dtype=bool)
 
 
-def _links_to_representatives(members: DataFrame) -> DataFrame:
-    """Links between the members of each posting list and the one with the least id."""
-    posted = members.select("id", F.explode("prefix.post").alias("post"))
-    least = posted.groupBy("post").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    pairs = posted.join(least, "post").where("id != b").select(F.col("id").alias("a"), "b").distinct()
-    sets = members.select("id", "set", F.octet_length("set").alias("size"))
-    of = lambda name: sets.select(F.col("id").alias(name), F.col("set").alias(f"set_{name}"), F.col("size").alias(f"size_{name}"))
-    both = pairs.join(of("a"), "a").join(of("b"), "b")
-    close = 100 * F.least("size_a", "size_b") >= SIMILAR * F.greatest("size_a", "size_b")
-    return both.where(close & similar("set_a", "set_b")).select("a", "b")
+def _sets(source: DataFrame, ids: DataFrame) -> DataFrame:
+    """The shingle sets of the documents in a one-column table."""
+    return source.join(keys_to_join(ids), "id").select("id", shingle_set("text").alias("set"))
 
 
-def _in_lists(members: DataFrame) -> DataFrame:
-    """The members of each posting list that has several components, those outside the largest one (guests) in every block."""
-    listed = members.withColumn("post", F.explode("prefix.post"))
+def _links_to_representatives(source: DataFrame, postings: DataFrame) -> DataFrame:
+    """Links between the members of each long posting list and the one with the least id."""
+    posted = postings.select("id", F.explode("prefix").alias("in_list")).where(F.col("in_list.n") > BLOCK).select("id", "in_list.post")
+    least = posted.groupBy("post").agg(F.min("id").alias("b"))
+    pairs = saved(posted.join(least, "post").where("id != b").select(F.col("id").alias("a"), "b").distinct(), "representatives")
+    of = lambda name: _sets(source, pairs.select(F.col(name).alias("id")).distinct()).select(F.col("id").alias(name), F.col("set").alias(f"set_{name}"))
+    return pairs.join(of("a"), "a").join(of("b"), "b").where(similar("set_a", "set_b")).select("a", "b")
+
+
+def _places(postings: DataFrame) -> DataFrame:
+    """Per document, the lists and blocks where it is compared: those of lists with several components.
+
+    Members from outside a list's largest component visit all of its blocks.
+    """
+    listed = postings.select("id", "root", F.explode("prefix.post").alias("post"))
     sizes = listed.groupBy("post", "root").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("post").agg(F.max_by("root", "n").alias("largest"), F.sum("n").alias("n"), F.count("*").alias("roots"))
-    open_lists = listed.join(largest.where("roots > 1").drop("roots"), "post")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    guest = F.col("root") != F.col("largest")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    placed = F.when(guest, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))
-    met = open_lists.select("post", F.explode(placed).alias("block"), own.alias("own"), guest.alias("guest"), "id", "root", "posts", "prefix", "set")
-    return met.select("post", "block", (F.col("guest") & (F.col("own") != F.col("block"))).alias("visits"), "id", "root", "posts", F.col("prefix.post").alias("prefix"), "set")
+    lists = sizes.groupBy("post").agg(F.max_by("root", "n").alias("largest"), F.sum("n").alias("n"), F.count("*").alias("roots"))
+    still_open = listed.join(lists.where("roots > 1"), "post").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    blocks = F.when(F.col("root") != F.col("largest"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
+    places = F.transform(blocks, lambda block: F.struct("post", block.alias("block"), (block != own).alias("visits")))
+    return still_open.groupBy("id").agg(F.flatten(F.collect_list(places)).alias("places"))
 
 
 def _links_in_list(post: int, rows: list) -> Iterator[tuple[int, int]]:
@@ -192,12 +195,13 @@ def group_near_duplicates(docs: DataFrame, identity: str = "doc_id", text: str =
         _postings(described.select("id", "posts").join(firsts.where("id = first").select("id").distinct(), "id").dropDuplicates(["id"])),
         "postings",
     )
-    sets = source.join(keys_to_join(postings.select("id")), "id").select("id", shingle_set("text").alias("set"))
-    members = saved(postings.join(described.select("id", "posts").dropDuplicates(["id"]), "id").join(sets, "id"), "members")
-    first_links = saved(_links_to_representatives(members), "first-links")
+    first_links = saved(_links_to_representatives(source, postings), "first-links")
     roots = least_members(first_links).select(F.col("a").alias("id"), "b")
-    rooted = members.join(roots, "id", "left").withColumn("root", F.coalesce("b", "id")).drop("b")
-    lists = _in_lists(rooted).repartition("post", "block").sortWithinPartitions("post", "block", "id")
+    rooted = postings.join(roots, "id", "left").withColumn("root", F.coalesce("b", "id")).drop("b")
+    placed = saved(rooted.join(_places(rooted), "id").select("id", "root", F.col("prefix.post").alias("prefix"), "places"), "places")
+    members = placed.join(described.select("id", "posts").dropDuplicates(["id"]), "id").join(_sets(source, placed.select("id")), "id")
+    lists = members.select(F.explode("places").alias("place"), "id", "root", "posts", "prefix", "set").select("place.*", "*").drop("place")
+    lists = lists.repartition("post", "block").sortWithinPartitions("post", "block", "id")
     links = saved(first_links.unionByName(lists.mapInPandas(_links, "a long, b long")), "links")
     least = least_members(links)
     by_class = firsts.join(least.select(F.col("a").alias("first"), "b"), "first", "left").select("id", F.coalesce("b", "first").alias("least"))
