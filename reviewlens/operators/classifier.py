@@ -150,8 +150,8 @@ class LabelClassifierModel(Model, _ClassifierParams, MLWritable, MLReadable):
         out = dataset.withColumn(tmp, vector_struct(self.getFeaturesCol()))
         margins = self._margins(F.col(tmp))
         if len(margins) == 1:
-            second = 1.0 / (1.0 + F.exp(-margins[0]))
-            probs = F.array(1.0 - second, second)
+            # Each by itself: 1 - p would lose the digits of a small probability.
+            probs = F.array(1.0 / (1.0 + F.exp(margins[0])), 1.0 / (1.0 + F.exp(-margins[0])))
         else:
             top = F.greatest(*margins)
             exps = [F.exp(m - top) for m in margins]

@@ -9,11 +9,12 @@ Scoring loads a chosen version and needs only ``reviewText`` and ``summary``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators.chains import LABEL_WIDTH, label_chain
@@ -66,6 +67,19 @@ def predict(spark: SparkSession, staged_path: str, output_path: str, model_name:
 LEAST_PROBABILITY = 1e-15
 
 
+def fold_features(staged: DataFrame, folds: int, *keep: str) -> DataFrame:
+    """A stored table of ``keep``, ``label``, ``fold`` (``id`` modulo ``folds``) and text features of the rows with id and label."""
+    usable = staged.filter(F.col("id").isNotNull() & F.col("label").isNotNull())
+    fold = F.pmod(F.col("id"), F.lit(folds)).alias("fold")
+    return tables.stored(label_features(tables.spread(usable), 5).select(*keep, "label", fold, "features"), "fold-features")
+
+
+def own_probability(model: LabelClassifierModel) -> Column:
+    """The entry of ``probability`` that belongs to the row's ``label``; 0 for a label that the fit has not seen."""
+    own = F.array_position(F.array(*map(F.lit, model.classes)), F.col("label")).cast("int")
+    return F.when(own > 0, F.get("probability", own - 1)).otherwise(0.0)
+
+
 def cross_validate(staged: DataFrame, strengths: Sequence[float], folds: int = 5, parallelism: int = 4) -> list[tuple]:
     """``(C, scored rows, log loss, accuracy)`` of the classifier for each C, in the given order.
 
@@ -74,18 +88,13 @@ def cross_validate(staged: DataFrame, strengths: Sequence[float], folds: int = 5
     fit has not seen counts with a probability of ``LEAST_PROBABILITY``.
     """
     spark = staged.sparkSession
-    usable = staged.filter(F.col("id").isNotNull() & F.col("label").isNotNull())
-    path = scratch_path(spark, "fold-features")
-    fold = F.pmod(F.col("id"), F.lit(folds)).alias("fold")
-    label_features(tables.spread(usable), 5).select("label", fold, "features").write.parquet(path)
-    data = spark.read.parquet(path)
+    data = fold_features(staged, folds)
 
     def held_out_scores(task: tuple[float, int]) -> Row:
         C, part = task
         test = data.filter(F.col("fold") == part)
         model = LabelClassifier(C=C).fit(data.filter(F.col("fold") != part))
-        own = F.array_position(F.array(*map(F.lit, model.classes)), F.col("label")).cast("int")
-        probability = F.when(own > 0, F.get("probability", own - 1)).otherwise(0.0)
+        probability = own_probability(model)
         return model.with_probabilities(model.transform(test)).agg(
             F.count(F.lit(1)).alias("rows"),
             F.coalesce(F.sum(-F.log(F.greatest(probability, F.lit(LEAST_PROBABILITY)))), F.lit(0.0)).alias("loss"),
@@ -103,6 +112,29 @@ def cross_validate(staged: DataFrame, strengths: Sequence[float], folds: int = 5
     return results
 
 
+def find_suspect_labels(staged: DataFrame, C: float = DEFAULT_C, folds: int = 5, parallelism: int = 4) -> DataFrame:
+    """Labels that a classifier trained without the review finds less probable than another one.
+
+    Each fold of ids is judged by a fit on all other folds. One row per ``id`` and ``label`` with such a
+    row: ``suggested_label`` and ``own_probability`` of the row whose label is the least probable. Rows
+    without an id or label are neither judged nor learned from; a fit with fewer than two labels fails.
+    """
+    data = fold_features(staged, folds, "id")
+
+    def judged(part: int) -> DataFrame:
+        model = LabelClassifier(C=C).fit(data.filter(F.col("fold") != part))
+        scored = model.with_probabilities(data.filter(F.col("fold") == part))
+        top = F.array_max("probability")
+        best = F.get(F.array(*map(F.lit, model.classes)), F.array_position("probability", top).cast("int") - 1)
+        found = scored.select("id", "label", best.alias("suggested_label"), own_probability(model).alias("own_probability"), top.alias("top"))
+        return found.filter(F.col("top") > F.col("own_probability"))
+
+    with ThreadPool(parallelism) as pool:
+        suspects = reduce(DataFrame.unionByName, pool.map(inheritable_thread_target(staged.sparkSession)(judged), range(folds)))
+    least = F.min(F.struct("own_probability", "suggested_label")).alias("least")
+    return suspects.groupBy("id", "label").agg(least).select("id", "label", "least.suggested_label", "least.own_probability")
+
+
 def tune(spark: SparkSession, staged_path: str, model_name: str, strengths: Sequence[float],
          registry_root: str | None = None) -> tuple[int, list[tuple]]:
     """Entry point: choose C by cross-validation, then train and save the next version with it.
@@ -291,3 +323,8 @@ def tune_classifier(spark: SparkSession, root: str, strengths: Sequence[float] =
     _staged(spark, root, tables.LABELED).write.parquet(staged_path)
     _, results = tune(spark, staged_path, "review_labels", strengths, _fresh_registry(spark).root)
     return spark.createDataFrame(results, "c double, scored_rows bigint, log_loss double, accuracy double, chosen boolean")
+
+
+def suspect_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Labeled reviews whose label is probably wrong, for people to check before the next training."""
+    return find_suspect_labels(_staged(spark, root, tables.LABELED))

@@ -7,7 +7,7 @@ line reads as an all-null row) but every input row is scored.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +29,17 @@ def with_target(rated: DataFrame) -> DataFrame:
 
 
 def fit_rating_model(rated: DataFrame, max_iter: int = 100) -> PipelineModel:
-    """Fit features and least squares on the rows with a rating; fails clearly if there are none.
+    """Fit features and least squares on the rows with a rating; fails clearly if there are none."""
+    return fit_regression_chain(rating_chain(max_iter=max_iter), rated)
 
-    The text features are computed once, in parallel; the solver then goes over
-    the cached vectors.
+
+def fit_regression_chain(chain: Pipeline, rated: DataFrame) -> PipelineModel:
+    """Fit a chain of fixed feature steps and a regression on the rows with a rating.
+
+    The features are computed once, in parallel; the solver then goes over the
+    cached vectors.
     """
-    *steps, regression = rating_chain(max_iter=max_iter).getStages()
+    *steps, regression = chain.getStages()
     columns = [regression.getFeaturesCol(), regression.getLabelCol()]
     features = PipelineModel(steps).transform(tables.spread(with_target(rated))).select(columns)
     cached, passes = cached_for_passes(features)

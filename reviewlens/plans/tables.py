@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlens.session import scratch_path
+
 LABELED = "labeled_reviews"
 RATED = "rated_reviews"
 UNLABELED = "unlabeled_reviews"
@@ -46,3 +48,10 @@ def read_table(spark: SparkSession, root: str, name: str, for_text: bool = False
     """Read one table; ``for_text`` spreads a narrow scan before text features."""
     df = spark.read.parquet(table_path(root, name))
     return spread(df) if for_text else df
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh table in the shared folder and read back, so that later steps neither repeat nor lose it."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
