@@ -32,7 +32,7 @@ def _by_product(pairs: DataFrame, reviewer_values: DataFrame) -> DataFrame:
     return pairs.join(reviewer_values, "reviewerID").groupBy("asin").agg(F.sum(F.col("n") * F.col("value")).alias("back"))
 
 
-def rate_fairly(rated: DataFrame, penalty: float = 1.0, tolerance: float = 1e-5) -> DataFrame:
+def rate_fairly(rated: DataFrame, penalty: float = 1.0, tolerance: float = 1e-4) -> DataFrame:
     """``asin``, ``reviews``, ``mean_rating`` and ``fair_rating`` of every product.
 
     Minimizes the squared errors plus ``penalty`` times the sum of all squared
