@@ -38,16 +38,13 @@ class ModelRegistry:
         return f"{self.root}/{name}/{int(version)}"
 
     def versions(self, name: str) -> list[int]:
-        """Completely saved versions of ``name``, ascending."""
+        """Completely saved versions of ``name`` that aren't withdrawn, ascending."""
         fs, p = self._fs_path(f"{self.root}/{name}")
         if not fs.exists(p):
             return []
-        found = []
-        for status in fs.listStatus(p):
-            entry = status.getPath().getName()
-            if entry.endswith(".saved"):
-                found.append(int(entry.removesuffix(".saved")))
-        return sorted(found)
+        names = {status.getPath().getName() for status in fs.listStatus(p)}
+        saved = (int(n.removesuffix(".saved")) for n in names if n.endswith(".saved"))
+        return sorted(v for v in saved if f"{v}.withdrawn" not in names)
 
     def register(self, model: PipelineModel, name: str) -> int:
         """Save ``model`` as the next version of ``name`` and return the version number."""
@@ -62,6 +59,11 @@ class ModelRegistry:
             version += 1
         raise RuntimeError(f"could not claim a version of {name!r} under {self.root}")
 
+    def withdraw(self, name: str, version: int) -> None:
+        """Take a version out of use for good; its number isn't given again and its files stay."""
+        fs, marker = self._fs_path(f"{self.root}/{name}/{int(version)}.withdrawn")
+        fs.createNewFile(marker)
+
     def load(self, name: str, version: int, spark: SparkSession | None = None) -> PipelineModel:
         """Load a completely saved version; ``spark`` chooses the session the loaded model is bound to."""
         if int(version) not in self.versions(name):
