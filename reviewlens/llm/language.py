@@ -22,6 +22,7 @@ from reviewlens._pickling import ship_by_value
 
 ship_by_value(__name__)
 
+#: Also finds signs such as ² and ½, which are no letters by themselves.
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Longest n-grams first; words are wrapped in spaces, so n-grams know where a word begins and ends.
 NGRAM_LENGTHS = (5, 4, 3, 2, 1)
@@ -42,7 +43,7 @@ class LanguageModel:
 
 
 def words_of(text: str) -> list[str]:
-    return LETTERS.findall(text.lower())
+    return [w for w in LETTERS.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))]
 
 
 def ngrams_of(word: str, n: int) -> list[str]:

@@ -215,6 +215,11 @@ def test_language_falls_back_to_letters(spark, docs):
     assert language.identify_languages(docs, language.train(docs.select("text", F.lit(None).cast("string").alias("lang")))).count() == 11
 
 
+def test_signs_without_a_letter_have_no_language():
+    assert language.words_of("² ½ 12 _ ①") == []
+    assert language.words_of("20 m² Straße") == ["m²", "straße"]
+
+
 def test_licenses(spark, docs):
     model = licenses.train([sentence(i, 25) for i in range(300)])
     text = f"{sentence(1, 20)}\nReleased under the MIT License.\nWe licensed nothing to the general public today"
