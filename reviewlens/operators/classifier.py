@@ -5,9 +5,9 @@ intercepts and no feature scaling, for any integer labels (0/1, or star
 ratings 1..5). Classes are indexed in numeric order and mapped back on
 prediction; at least two are required.
 
-Newton's method (:mod:`reviewlens.operators.newton`) solves two classes, and
+A quasi-Newton method (:mod:`reviewlens.operators.newton`) solves two classes, and
 multinomial problems of up to ``MAX_MULTINOMIAL_PARAMETERS`` weights, in
-about ten passes over the data. Wider problems use Spark's
+a few dozen cheap passes over the data. Wider problems use Spark's
 ``LogisticRegression`` (binomial for two classes) with ``regParam = 1 / (C * n)`` over the ``n`` labeled
 rows and ``standardization=False``, which has the same optimum. A fit that does
 not converge within ``maxIter`` iterations fails. Either way the
@@ -17,6 +17,9 @@ the classes and the training row count recorded on it and saved with it.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Sequence
+
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
@@ -34,7 +37,7 @@ from pyspark.sql import functions as F
 from reviewlens.operators.linear import struct_margin
 from reviewlens.operators.newton import MAX_MULTINOMIAL_PARAMETERS
 from reviewlens.operators.newton import MAX_WIDTH as NEWTON_MAX_WIDTH
-from reviewlens.operators.newton import fit_binary_logistic, fit_multinomial_logistic
+from reviewlens.operators.newton import Fit, fit_logistic
 from reviewlens.operators.vectors import vector_struct
 
 # Upper bound on distinct labels; more than this means the label column is not a class.
@@ -65,50 +68,71 @@ class LabelClassifier(Estimator, _ClassifierParams, DefaultParamsReadable, Defau
         return self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "LabelClassifierModel":
+        return self._fit_all(dataset, None, [(self.getC(), None)])[0]
+
+    def fit_without_folds(self, dataset: DataFrame, fold_col: str, folds: int, strengths: Sequence[float]
+                          ) -> dict[tuple[float, int], "LabelClassifierModel"]:
+        """For each C of ``strengths`` and fold (0 to ``folds - 1``), the model fitted on the rows of all other folds.
+
+        Each equals the model of a fit on these rows alone, but all fits go over the data together.
+        """
+        fits = [(C, part) for C in dict.fromkeys(map(float, strengths)) for part in range(folds)]
+        return dict(zip(fits, self._fit_all(dataset, fold_col, fits)))
+
+    def _fit_all(self, dataset: DataFrame, fold_col: str | None, fits: list[tuple[float, int | None]]
+                 ) -> list["LabelClassifierModel"]:
         label = self.getLabelCol()
-        C = self.getC()
-        if not C > 0:
+        if not all(C > 0 for C, _ in fits):
             raise ValueError("C must be positive")
         labeled = dataset.filter(F.col(label).isNotNull())
-        # One row per class: bounded by the number of classes, not by the data.
-        counts = labeled.groupBy(label).count().limit(MAX_CLASSES + 1).collect()
-        if len(counts) > MAX_CLASSES:
+        # One row per class and fold: bounded by the number of classes, not by the data.
+        keys = [F.col(label).alias("label"), (F.lit(-1) if fold_col is None else F.col(fold_col)).alias("fold")]
+        most = MAX_CLASSES * len({part for _, part in fits})
+        counts = labeled.groupBy(*keys).count().limit(most + 1).collect()
+        if len(counts) > most or len({r["label"] for r in counts}) > MAX_CLASSES:
             raise ValueError(f"more than {MAX_CLASSES} distinct values in {label!r}; not a class label")
-        classes = sorted(int(r[label]) for r in counts)
-        if len(classes) < 2:
-            raise ValueError(f"need at least two distinct values of {label!r} to train, found {classes}")
-        n = sum(int(r["count"]) for r in counts)
+        seen = {part: Counter() for _, part in fits}
+        for part, rows in seen.items():
+            for r in counts:
+                if part is None or r["fold"] != part:
+                    rows[int(r["label"])] += int(r["count"])
+            if len(rows) < 2:
+                raise ValueError(f"need at least two distinct values of {label!r} to train, found {sorted(rows)}")
+        v = vector_struct(self.getFeaturesCol())
+        # A dense vector's storage has no size field; its values array has the full width.
+        width = int(labeled.select(F.coalesce(v["size"], F.size(v["values"])).alias("size")).first()["size"])
+        models = {}
+        # Fits that see the same classes are solved together.
+        for classes in {tuple(sorted(rows)) for rows in seen.values()}:
+            own = [fit for fit in fits if tuple(sorted(seen[fit[1]])) == classes]
+            for fit, (coefficients, intercepts) in zip(own, self._solve(labeled, fold_col, classes, width, own, seen)):
+                model = LabelClassifierModel(list(classes), coefficients, intercepts, training_rows=seen[fit[1]].total())
+                self._copyValues(model)
+                models[fit] = model._set(C=fit[0])
+        return [models[fit] for fit in fits]
+
+    def _solve(self, labeled: DataFrame, fold_col: str | None, classes: tuple[int, ...], width: int,
+               fits: list[tuple[float, int | None]], seen: dict) -> list[tuple[list, list]]:
+        """Coefficients and intercepts of each fit, over the rows of ``classes``."""
         index_col = "__class_index"
-        indexed = labeled.withColumn(
-            index_col,
-            (F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(label)) - 1).cast("double"),
-        )
+        position = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(self.getLabelCol()))
+        indexed = labeled.withColumn(index_col, (position - 1).cast("double")).filter(F.col(index_col) >= 0)
         features = self.getFeaturesCol()
-        v = vector_struct(features)
-        # A dense vector's storage has no size field; its values array has the full width.
-        width = int(indexed.select(F.coalesce(v["size"], F.size(v["values"])).alias("size")).first()["size"])
-        if len(classes) == 2 and width <= NEWTON_MAX_WIDTH:
-            w, b, _ = fit_binary_logistic(indexed, features, index_col, C, width,
-                                          max_iter=self.getMaxIter(), tol=self.getTol())
-            coefficients, intercepts = [list(map(float, w))], [b]
-        elif len(classes) * (width + 1) <= MAX_MULTINOMIAL_PARAMETERS:
-            w, b, _ = fit_multinomial_logistic(indexed, features, index_col, len(classes), C, width,
-                                               max_iter=self.getMaxIter(), tol=self.getTol())
-            coefficients = [list(map(float, row)) for row in w]
-            intercepts = [float(x) for x in b]
-        else:
+        if width <= NEWTON_MAX_WIDTH and (len(classes) == 2 or len(classes) * (width + 1) <= MAX_MULTINOMIAL_PARAMETERS):
+            solved = fit_logistic(indexed, features, index_col, len(classes), width, [Fit(*fit) for fit in fits], fold_col,
+                                  max_iter=self.getMaxIter(), tol=self.getTol())
+            return [(w.tolist(), b.tolist()) for w, b in solved]
+        results = []
+        for C, part in fits:
             lr = LogisticRegression(
                 featuresCol=features, labelCol=index_col,
-                regParam=1.0 / (C * n), elasticNetParam=0.0, standardization=False, fitIntercept=True,
+                regParam=1.0 / (C * seen[part].total()), elasticNetParam=0.0, standardization=False, fitIntercept=True,
                 maxIter=self.getMaxIter(), tol=self.getTol(), family="binomial" if len(classes) == 2 else "multinomial",
-            ).fit(indexed)
+            ).fit(indexed if part is None else indexed.filter(F.col(fold_col) != part))
             if lr.summary.totalIterations >= self.getMaxIter():
                 raise RuntimeError(f"the fit did not converge in {self.getMaxIter()} iterations")
-            coefficients = [list(map(float, row)) for row in lr.coefficientMatrix.toArray()]
-            intercepts = [float(x) for x in lr.interceptVector.toArray()]
-        model = LabelClassifierModel(classes, coefficients, intercepts, training_rows=n)
-        self._copyValues(model)
-        return model
+            results.append((lr.coefficientMatrix.toArray().tolist(), lr.interceptVector.toArray().tolist()))
+        return results
 
 
 class LabelClassifierModel(Model, _ClassifierParams, MLWritable, MLReadable):

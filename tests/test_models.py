@@ -68,6 +68,50 @@ def test_multiclass_labels_keep_their_values(spark):
     assert preds <= {2.0, 4.0, 6.0} and len(preds) == 3
 
 
+def _made_up_rows(spark, classes, n=400):
+    """Made-up noisy data: every class prefers its own feature; folds 0 to 4."""
+    rng = np.random.default_rng(5)
+    y = rng.integers(0, classes, n)
+    X = rng.normal(size=(n, 6))
+    X[np.arange(n), y] += 1.0
+    rows = [(int(k), i % 5, Vectors.dense(x.tolist())) for i, (k, x) in enumerate(zip(y, X))]
+    return spark.createDataFrame(rows, ["label", "fold", "features"]), X, y
+
+
+def _calls(monkeypatch, name):
+    """Arguments of every call to a function of the solver from now on."""
+    from reviewlens.operators import newton
+
+    real, calls = getattr(newton, name), []
+    monkeypatch.setattr(newton, name, lambda *args: calls.append(args) or real(*args))
+    return calls
+
+
+def test_several_classes_need_few_hessians(spark, monkeypatch):
+    df, X, y = _made_up_rows(spark, 3)
+    hessians = _calls(monkeypatch, "tree_sum")
+    model = LabelClassifier(C=10.0).fit(df)
+    assert 1 <= len(hessians) <= 3
+    W, b = np.array(model.coefficients), np.array(model.intercepts)
+    p = np.exp(X @ W.T + b)
+    slope = p / p.sum(axis=1, keepdims=True) - np.eye(3)[y]
+    assert np.allclose(10.0 * slope.T @ X + W, 0.0, atol=1e-5) and np.allclose(slope.sum(axis=0), 0.0, atol=1e-6)
+
+
+def test_fits_without_folds_equal_separate_fits(spark):
+    df, _, _ = _made_up_rows(spark, 2)
+    # A third label that only fold 4 holds: the fit without this fold never sees it.
+    df = df.withColumn("label", F.when((F.col("fold") == 4) & (F.col("label") == 1), 7).otherwise(F.col("label"))).cache()
+    models = LabelClassifier().fit_without_folds(df, "fold", 5, [0.1, 10.0])
+    assert len(models) == 10
+    for (C, part), model in models.items():
+        if part in (0, 4):
+            alone = LabelClassifier(C=C).fit(df.filter(F.col("fold") != part))
+            assert (model.classes, model.training_rows, model.getC()) == (alone.classes, alone.training_rows, C)
+            assert np.allclose(model.coefficients, alone.coefficients, atol=1e-7)
+            assert np.allclose(model.intercepts, alone.intercepts, atol=1e-7)
+
+
 def test_one_class_is_rejected(spark):
     df = spark.createDataFrame([(1, Vectors.dense([1.0])), (1, Vectors.dense([0.0])), (None, Vectors.dense([2.0]))],
                                ["label", "features"])
