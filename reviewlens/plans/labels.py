@@ -71,7 +71,7 @@ def fold_features(staged: DataFrame, folds: int, *keep: str) -> DataFrame:
     """A stored table of ``keep``, ``label``, ``fold`` (``id`` modulo ``folds``) and text features of the rows with id and label."""
     usable = staged.filter(F.col("id").isNotNull() & F.col("label").isNotNull())
     fold = F.pmod(F.col("id"), F.lit(folds)).alias("fold")
-    return tables.stored(label_features(tables.spread(usable), 5).select(*keep, "label", fold, "features"), "fold-features")
+    return tables.stored(label_features(tables.spread(usable), 5).select(*keep, "label", "features", fold), "fold-features", "fold")
 
 
 def own_probability(model: LabelClassifierModel) -> Column:
@@ -80,36 +80,33 @@ def own_probability(model: LabelClassifierModel) -> Column:
     return F.when(own > 0, F.get("probability", own - 1)).otherwise(0.0)
 
 
-def cross_validate(staged: DataFrame, strengths: Sequence[float], folds: int = 5, parallelism: int = 4) -> list[tuple]:
+def most_probable(model: LabelClassifierModel) -> Column:
+    """The label of the highest entry of ``probability``; the smaller one of equals."""
+    position = F.array_position("probability", F.array_max("probability")).cast("int")
+    return F.get(F.array(*map(F.lit, model.classes)), position - 1)
+
+
+def cross_validate(staged: DataFrame, strengths: Sequence[float], folds: int = 5) -> list[tuple]:
     """``(C, scored rows, log loss, accuracy)`` of the classifier for each C, in the given order.
 
     Rows are held out by ``id`` modulo ``folds``; rows without an id or label are left out. The text
-    features are computed once into a table, and ``parallelism`` fits run at a time. A label that a
+    features are computed once into a table, and all fits go over it together. A label that a
     fit has not seen counts with a probability of ``LEAST_PROBABILITY``.
     """
-    spark = staged.sparkSession
     data = fold_features(staged, folds)
+    models = LabelClassifier().fit_without_folds(data, "fold", folds, strengths)
 
-    def held_out_scores(task: tuple[float, int]) -> Row:
-        C, part = task
-        test = data.filter(F.col("fold") == part)
-        model = LabelClassifier(C=C).fit(data.filter(F.col("fold") != part))
-        probability = own_probability(model)
-        return model.with_probabilities(model.transform(test)).agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.coalesce(F.sum(-F.log(F.greatest(probability, F.lit(LEAST_PROBABILITY)))), F.lit(0.0)).alias("loss"),
-            F.count_if(F.col("prediction") == F.col("label")).alias("right"),
-        ).first()
-
-    tasks = [(C, part) for C in strengths for part in range(folds)]
-    with ThreadPool(parallelism) as pool:
-        scores = pool.map(inheritable_thread_target(spark)(held_out_scores), tasks)
-    results = []
-    for i, C in enumerate(strengths):
-        own = scores[i * folds:(i + 1) * folds]
-        rows = sum(s["rows"] for s in own)
-        results.append((float(C), rows, sum(s["loss"] for s in own) / rows, sum(s["right"] for s in own) / rows))
-    return results
+    def held_out_scores(C: float, part: int) -> DataFrame:
+        model = models[float(C), part]
+        scored = model.with_probabilities(data.filter(F.col("fold") == part))
+        right = most_probable(model) == F.col("label")
+        return scored.select(F.lit(float(C)).alias("C"), own_probability(model).alias("own"), right.alias("right"))
+
+    scores = reduce(DataFrame.unionByName, [held_out_scores(C, part) for C in dict.fromkeys(strengths) for part in range(folds)])
+    loss = F.avg(-F.log(F.greatest("own", F.lit(LEAST_PROBABILITY))))
+    found = {r["C"]: r for r in scores.groupBy("C").agg(
+        F.count(F.lit(1)).alias("rows"), loss.alias("loss"), F.avg(F.col("right").cast("double")).alias("accuracy")).collect()}
+    return [(float(C), *found[float(C)][1:]) for C in strengths]
 
 
 def find_suspect_labels(staged: DataFrame, C: float = DEFAULT_C, folds: int = 5, parallelism: int = 4) -> DataFrame:

@@ -50,8 +50,11 @@ def read_table(spark: SparkSession, root: str, name: str, for_text: bool = False
     return spread(df) if for_text else df
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a fresh table in the shared folder and read back, so that later steps neither repeat nor lose it."""
+def stored(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
+    """``df`` written to a fresh table in the shared folder and read back, so that later steps neither repeat nor lose it.
+
+    A later filter on the ``partition_by`` columns reads only the files of the chosen values.
+    """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

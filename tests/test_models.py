@@ -112,6 +112,17 @@ def test_fits_without_folds_equal_separate_fits(spark):
             assert np.allclose(model.intercepts, alone.intercepts, atol=1e-7)
 
 
+@pytest.mark.parametrize("job", [lambda staged: labels.cross_validate(staged, [0.1, 10.0])],
+                         ids=["cross_validate"])
+def test_held_out_folds_share_their_passes(spark, monkeypatch, job):
+    # Made-up reviews.
+    rows = [(i, i % 2, None, ("good " if i % 2 else "bad ") + "thing" * (i % 3), "") for i in range(40)]
+    staged = spark.createDataFrame(rows, "id long, label int, vote float, reviewText string, summary string")
+    tables_of_rows = _calls(monkeypatch, "cached_for_passes")
+    job(staged)
+    assert len(tables_of_rows) == 1
+
+
 def test_one_class_is_rejected(spark):
     df = spark.createDataFrame([(1, Vectors.dense([1.0])), (1, Vectors.dense([0.0])), (None, Vectors.dense([2.0]))],
                                ["label", "features"])
