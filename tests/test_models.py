@@ -112,8 +112,8 @@ def test_fits_without_folds_equal_separate_fits(spark):
             assert np.allclose(model.intercepts, alone.intercepts, atol=1e-7)
 
 
-@pytest.mark.parametrize("job", [lambda staged: labels.cross_validate(staged, [0.1, 10.0])],
-                         ids=["cross_validate"])
+@pytest.mark.parametrize("job", [lambda staged: labels.cross_validate(staged, [0.1, 10.0]), labels.find_suspect_labels],
+                         ids=["cross_validate", "find_suspect_labels"])
 def test_held_out_folds_share_their_passes(spark, monkeypatch, job):
     # Made-up reviews.
     rows = [(i, i % 2, None, ("good " if i % 2 else "bad ") + "thing" * (i % 3), "") for i in range(40)]
