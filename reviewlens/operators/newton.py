@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens._pickling import ship_by_value
-from reviewlens.operators.vectors import with_vector_arrays
+from reviewlens.operators.vectors import vector_struct
 
 ship_by_value(__name__)
 
@@ -43,6 +43,8 @@ MAX_WIDTH = 4096
 MAX_MULTINOMIAL_PARAMETERS = 8192
 # Entry pairs (outer-product terms) per block inside a task, bounding its memory.
 PAIRS_PER_CHUNK = 2_000_000
+# A dense matrix product takes about as long for this many entry pairs as one pair of stored entries does by itself.
+DENSE_GAIN = 1000
 # Training rows packed into one row of the table that the passes read.
 ROWS_PER_BLOCK = 2000
 # The Hessian is summed anew after this many steps while weights change by more than SETTLED (relatively).
@@ -77,13 +79,22 @@ class Rows:
 PACKED = "target binary, fold binary, lengths binary, idx binary, val binary"
 
 
+def _entries(target: pa.Array, fold: pa.Array, kind: pa.Array, indices: pa.ListArray, values: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """The arrays of :class:`Rows`, without intercepts, from the storage of sparse (kind 0) and dense (kind 1) vectors."""
+    target, fold, kind, lengths, val = (
+        a.to_numpy(zero_copy_only=False) for a in (target, fold, kind, values.value_lengths(), values.flatten()))
+    row = np.repeat(np.arange(len(lengths)), lengths)
+    idx = np.arange(len(val)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    idx[kind[row] == 0] = indices.flatten().to_numpy(zero_copy_only=False)
+    stored = val != 0
+    return target, fold, np.bincount(row[stored], minlength=len(lengths)), idx[stored], val[stored]
+
+
 def _pack(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Up to ROWS_PER_BLOCK training rows per output row, as the bytes of the arrays of :class:`Rows`."""
     for batch in (part.slice(i, ROWS_PER_BLOCK) for part in batches for i in range(0, part.num_rows, ROWS_PER_BLOCK)):
-        stored = batch.column("idx").value_lengths().to_numpy(zero_copy_only=False)
-        idx, val, target, fold = (
-            c.to_numpy(zero_copy_only=False)
-            for c in (batch.column("idx").flatten(), batch.column("val").flatten(), batch.column("target"), batch.column("fold")))
+        kind, _, indices, values = batch.column("f").flatten()
+        target, fold, stored, idx, val = _entries(batch.column("target"), batch.column("fold"), kind, indices, values)
         # np.insert places each row's intercept behind its last entry.
         ends = np.cumsum(stored)
         arrays = (target, fold, stored + 1, np.insert(idx, ends, width), np.insert(val, ends, 1.0))
@@ -152,12 +163,20 @@ def _class_pairs(vectors: int) -> list[tuple[int, int]]:
 def _hessians(batches: Iterator[pa.RecordBatch], w: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Upper triangles of ``X^T diag(p_k p_m) X`` over one partition for each pair of classes.
 
-    Only each row's stored entries are multiplied, and added in place.
+    Rows with many entries for their width are multiplied as a dense matrix. Of others only
+    the stored entries are multiplied, and added in place.
     """
     vectors, dim = w.shape
     blocks = np.zeros((len(_class_pairs(vectors)), dim * dim))
     for rows in (chunk for read in _read_rows(batches) for chunk in _in_chunks(read)):
         p, _ = _probabilities(rows.margins(w))
+        if DENSE_GAIN * np.sum(rows.lengths * (rows.lengths + 1) // 2) > len(rows.lengths) * dim * dim:
+            x = np.zeros((len(rows.lengths), dim))
+            for block, (k, m) in zip(blocks, _class_pairs(vectors)):
+                root = np.sqrt(p[k] * (p[m] if k != m else 1.0 - p[k]))
+                x[rows.row, rows.idx] = rows.val * root[rows.row]
+                block += (x.T @ x).ravel()
+            continue
         # Pairs (e, f) with f at or after e in its row: a row's indices ascend, so they are the
         # upper triangle of each row's outer product.
         total = len(rows.idx)
@@ -290,10 +309,7 @@ def fit_logistic(features: DataFrame, features_col: str, target_col: str, classe
     if width > MAX_WIDTH or (vectors > 1 and classes * dim > MAX_MULTINOMIAL_PARAMETERS):
         raise ValueError(f"{classes} classes of width {width} are too many parameters for this solver")
     fold = F.lit(-1) if fold_col is None else F.col(fold_col)
-    data = with_vector_arrays(
-        features.select(F.col(target_col).cast("int").alias("target"), fold.cast("int").alias("fold"), F.col(features_col).alias("f")),
-        "f", indices="idx", values="val",
-    )
+    data = features.select(F.col(target_col).cast("int").alias("target"), fold.cast("int").alias("fold"), vector_struct(features_col).alias("f"))
     penalty = np.tile(np.append(np.ones(width), 0.0), vectors)
     held = [] if vectors == 1 else [vectors * dim - 1]
     ridge = penalty.copy()

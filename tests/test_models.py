@@ -98,6 +98,39 @@ def test_several_classes_need_few_hessians(spark, monkeypatch):
     assert np.allclose(10.0 * slope.T @ X + W, 0.0, atol=1e-5) and np.allclose(slope.sum(axis=0), 0.0, atol=1e-6)
 
 
+def test_vectors_reach_the_solver_as_stored(spark, monkeypatch):
+    # Sparse and dense vectors, zeros among them, from made-up rows.
+    df, X, y = _made_up_rows(spark, 2)
+    X = np.where(np.abs(X) < 0.3, 0.0, X)
+    vectors = [Vectors.dense(x.tolist()) if i % 3 else Vectors.sparse(6, np.flatnonzero(x).tolist(), x[x != 0].tolist()) for i, x in enumerate(X)]
+    df = spark.createDataFrame([(int(k), v) for k, v in zip(y, vectors)], ["label", "features"])
+    packed = _calls(monkeypatch, "cached_for_passes")
+    model = LabelClassifier(C=10.0).fit(df)
+    want = _newton(np.column_stack([X, np.ones(len(X))]), y, 10.0)
+    assert np.allclose([*model.coefficients[0], *model.intercepts], want, atol=1e-7)
+    assert "lambdafunction" not in packed[0][0]._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_hessians_are_the_same_by_either_product(monkeypatch):
+    from reviewlens.operators import newton
+
+    rng = np.random.default_rng(8)
+    X = rng.normal(size=(50, 9)) * (rng.random((50, 9)) < 0.6)
+    X[:, 8] = 1.0
+    row, idx = np.nonzero(X)
+    rows = newton.Rows(np.zeros(50, int), np.full(50, -1), np.bincount(row), idx, X[row, idx])
+    monkeypatch.setattr(newton, "_read_rows", lambda batches: iter([rows]))
+    for w in (rng.normal(size=(1, 9)), rng.normal(size=(3, 9))):
+        sums = []
+        for gain in (0, 1e9):
+            monkeypatch.setattr(newton, "DENSE_GAIN", gain)
+            sums.append(np.frombuffer(next(newton._hessians(iter([]), w))["terms"][0].as_py()))
+        assert np.allclose(*sums, atol=1e-12)
+        if len(w) == 1:
+            p = 1 / (1 + np.exp(-(X @ w[0])))
+            assert np.allclose(sums[0], ((X.T * (p * (1 - p))) @ X)[np.triu_indices(9)], atol=1e-12)
+
+
 def test_fits_without_folds_equal_separate_fits(spark):
     df, _, _ = _made_up_rows(spark, 2)
     # A third label that only fold 4 holds: the fit without this fold never sees it.
