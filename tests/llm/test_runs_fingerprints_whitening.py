@@ -18,8 +18,7 @@ def runs_by_definition(words: list[str]) -> list[tuple[int, int, int]]:
             while end + q < len(words) and words[end] == words[end + q]:
                 end += 1
             run = words[at : end + q]
-            smaller = any(run[p:] == run[:-p] for p in range(1, q))
-            if end > at and len(run) >= max(6, 4 * q) and not smaller:
+            if end > at and len(run) >= max(6, 4 * q) and not any(run[p:] == run[:-p] for p in range(1, q)):
                 found.append((at, len(run), q))
             at = max(end, at + 1)
     return sorted(found)
