@@ -32,6 +32,8 @@ SPACING = 8
 #: A selected word is compared with so many others on either side. Past that a window may
 #: select two words, which costs time but misses nothing.
 NEIGHBOURS = 12
+#: Length of a word's hash in hexadecimal digits.
+HASH_BYTES = 16
 #: Low bits of a candidate, which hold its place; its hash is above them.
 PLACE = (1 << 31) - 1
 
@@ -54,8 +56,14 @@ def _word_hashes(text: str) -> Column:
     return F.transform(_words(text), lambda word: F.xxhash64(word))
 
 
-def _hash(words: Column, start: Column, length: Column) -> Column:
-    return F.xxhash64(F.slice(words, start + 1, length))
+def _packed(words: Column) -> Column:
+    """The hashes of a text's words as one binary, HASH_BYTES each: a run of them is cut out much faster than from an array."""
+    # With the highest bit set, each has all 16 digits.
+    return F.array_join(F.transform(words, lambda word: F.hex(word.bitwiseOR(-(1 << 63)))), "").cast("binary")
+
+
+def _hash(packed: Column, start: Column, length: Column) -> Column:
+    return F.xxhash64(F.substring(packed, start * HASH_BYTES + 1, length * HASH_BYTES))
 
 
 def _smaller(candidates: Column, value: Column, i: Column, step: int) -> Column:
@@ -67,14 +75,18 @@ def _smaller(candidates: Column, value: Column, i: Column, step: int) -> Column:
     return near.bitwiseAND(PLACE).cast("int")
 
 
-def _units(words: Column, least_words: int) -> Column:
-    """All units of a text, given the hashes of its words: first and last word at which a window begins, fingerprint, and hash of all words."""
+def _units(words: Column, packed: Column, least_words: int) -> Column:
+    """All units of a text, given the hashes of its words, also packed: first and last word at which a window begins, fingerprint, and hash of all words."""
     around = min(FINGERPRINT_WORDS, least_words)
     reach, end = least_words - around, F.size(words) - least_words
 
     def run(first: Column, last: Column, at: Column, length: int) -> Column:
         return F.struct(first.alias("first"), last.alias("last"), at.alias("at"), F.lit(length).alias("length"))
 
+    def unit(r: Column) -> Column:
+        content = _hash(packed, r["first"], r["last"] - r["first"] + least_words)
+        return F.struct(r["first"].alias("first"), r["last"].alias("last"), _hash(packed, r["at"], r["length"]).alias("fingerprint"), content.alias("content"))
+
     def selected(candidates: Column) -> Column:
         def windows(value: Column, i: Column) -> Column:
             at = value.bitwiseAND(PLACE).cast("int")
@@ -97,18 +109,7 @@ def _units(words: Column, least_words: int) -> Column:
 
     value = lambda word, i: F.shiftleft(F.shiftrightunsigned(word, 33), 31).bitwiseOR(i.cast("long"))
     candidates = F.array_compact(F.transform(words, lambda word, i: F.when(word.bitwiseAND(SPACING - 1) == 0, value(word, i))))
-    found = _once(candidates, lambda c: F.concat(selected(c), without_candidate(c)))
-    marked = F.transform(found, lambda r: F.struct(r["first"].alias("first"), r["last"].alias("last"), r["length"].alias("length"), _hash(words, r["at"], r["length"]).alias("fingerprint")))
-    alone = lambda r: r["length"] == least_words
-    return F.transform(
-        marked,
-        lambda r: F.struct(
-            r["first"].alias("first"),
-            r["last"].alias("last"),
-            r["fingerprint"].alias("fingerprint"),
-            F.when(alone(r), r["fingerprint"]).otherwise(_hash(words, r["first"], r["last"] - r["first"] + least_words)).alias("content"),
-        ),
-    )
+    return _once(candidates, lambda c: F.transform(F.concat(selected(c), without_candidate(c)), unit))
 
 
 def _place() -> Column:
@@ -126,8 +127,8 @@ def repeated_windows(docs: DataFrame, identity: str, text: str, least_words: int
     Documents come in the order of their ids, those without an id first.
     """
     texts = docs.where(F.col(text).isNotNull()).select(F.col(identity).cast("long").alias("id"), _key(identity, text).alias("doc"), text)
-    enough = lambda use: lambda words: F.when(F.size(words) >= least_words, use(words))
-    units = saved(texts.select("id", "doc", _once(_word_hashes(text), enough(lambda w: _units(w, least_words))).alias("units")), "passage-units")
+    found = lambda words: F.when(F.size(words) >= least_words, _once(_packed(words), lambda packed: _units(words, packed, least_words)))
+    units = saved(texts.select("id", "doc", _once(_word_hashes(text), found).alias("units")), "passage-units")
     each = units.select("id", "doc", F.explode("units").alias("unit")).select("id", "doc", "unit.*")
     shared = units.select(F.explode("units.fingerprint").alias("fingerprint")).groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1")
     followed = saved(each.join(shared, "fingerprint", "left_semi"), "shared-units")
@@ -140,9 +141,9 @@ def repeated_windows(docs: DataFrame, identity: str, text: str, least_words: int
     compared = contents.join(differing, "fingerprint", "left_semi").select("origin.*")
     runs = saved(compared.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("runs")), "compared-units")
     starts = F.flatten(F.transform("runs", lambda r: F.sequence(r["first"], r["last"])))
-    hashed = lambda words: F.transform(starts, lambda s: F.struct(s.alias("first"), s.alias("last"), _hash(words, s, F.lit(least_words)).alias("window")))
+    hashed = lambda packed: F.transform(starts, lambda s: F.struct(s.alias("first"), _hash(packed, s, F.lit(least_words)).alias("window")))
     near = texts.join(keys_to_join(runs.select("doc")), "doc", "left_semi").join(runs, "doc")
-    windows = saved(near.select("id", "doc", F.explode(_once(_word_hashes(text), hashed)).alias("at")).select("id", "doc", "at.*"), "passage-windows")
+    windows = saved(near.select("id", "doc", F.explode(_once(_packed(_word_hashes(text)), hashed)).alias("at")).select("id", "doc", "at.*"), "passage-windows").withColumn("last", F.col("first"))
     single = _later(windows, windows.groupBy("window").agg(*first), ["window"])
     return whole.unionByName(single).groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
@@ -193,7 +194,7 @@ def _without(text: str, runs: str, least_words: int) -> Column:
         return F.array_join(F.transform(kept, piece), "")
 
     # Each word with the space before it, and at the end what follows the last word.
-    tokens = F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])", -1)
+    tokens = F.split(text, r"(?=[\x20\x09-\x0D])(?<![\x20\x09-\x0D])", -1)
     tokens = F.when(F.rtrim(F.col(text), F.lit(SPACES)) == F.col(text), F.array_append(tokens, F.lit(""))).otherwise(tokens)
     whole = _once(tokens, lambda t: F.struct(t.alias("tokens"), _kept(runs, least_words, F.size(t) - 1).alias("kept")))
     return _once(whole, join)

@@ -148,6 +148,16 @@ def test_repeated_passage_goes_up_to_its_last_line(spark):
     assert got == {1: rows[0][1], 2: f"{sentence(42, 60)}\n{sentence(43, 7)}"}
 
 
+def test_runs_are_cut_from_packed_word_hashes(spark):
+    """Each hash takes as many bytes, small and negative ones too, so that equal runs are found wherever they begin."""
+    hashes = spark.createDataFrame([([0, 1, -1, 7, 0, 1, -1, 8],)], "words array<long>")
+    packed = hashes.select(line_duplicates._packed(F.col("words")).alias("packed"))
+    run = lambda start: line_duplicates._hash(F.col("packed"), F.lit(start), F.lit(3))
+    size, *runs = packed.select(F.length("packed"), *map(run, range(6))).first()
+    assert size == 8 * line_duplicates.HASH_BYTES
+    assert runs[0] == runs[4] and len(set(runs)) == 5
+
+
 def test_repeated_passages_may_begin_and_end_inside_lines(spark):
     """Against brute force over all runs of words, with passages of every length around the least, broken into lines anew."""
     chance = random.Random(9)
